@@ -14,6 +14,19 @@ MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 ZERO_LIKE = r"^-?0*(\.0*)?([eE].*)?$"
 
 
+def opaque(c: Column) -> Column:
+    """``c`` unchanged, but computed once where it is defined.
+
+    Parsing JSON is the expensive step of decoding.  Catalyst substitutes a
+    projected expression into every filter and projection that uses it; for
+    a parsed message that would parse it again for each field a filter
+    tests.  Guarding the value with the task id (always >= 0) makes the
+    expression non-deterministic, so it is evaluated once per row and
+    filters stop above it.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def parse_object(text: Column) -> Column:
     """The variant of a JSON text that is an object; null for anything else."""
     return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))

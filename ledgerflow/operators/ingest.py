@@ -51,20 +51,37 @@ def event_kind(topic) -> F.Column:
     return expr
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per broker record; redelivered copies are identical."""
-    return raw.dropDuplicates(RECORD_KEY)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per broker record.
+
+    Redelivered copies are identical rows, and every column here is a
+    deterministic function of the record, so distinct rows are distinct
+    records.  ``distinct`` is a hash aggregate on all columns: its map side
+    collapses the copies a task holds before anything is shuffled, even
+    when one record was redelivered very many times.
+    """
+    return df.distinct()
+
 
+def topics_of(kinds) -> list[str]:
+    return [topic for topic, kind in TOPIC_KINDS.items() if kind in set(kinds)]
 
-def decode(raw: DataFrame) -> DataFrame:
-    """Every raw record with its envelope, payload and normalised fields.
+
+def decode(raw: DataFrame, kinds=None) -> DataFrame:
+    """Every raw record (of the given event kinds) with its normalised fields.
 
     Keeps ``received_at``, ``_readable`` and the notification id pieces
     (``_uri_id``, ``_payload_id``, ``_envelope_id``) for the journals.
+
+    The kind filter runs on the raw topic, so it reaches the Parquet scan.
+    The envelope and payload are parsed once per record (see
+    :func:`ledgerflow.functions.jsvalues.opaque`); later filters on decoded
+    fields stop above the parse instead of repeating it.
     """
-    env = J.parse_object(F.col("value"))
-    df = raw.withColumn("_env", env)
-    df = df.withColumn("_p", J.decode_payload(J.node(F.col("_env"), "$.content.payload")))
+    if kinds is not None:
+        raw = raw.filter(F.col("topic").isin(*topics_of(kinds)))
+    df = raw.withColumn("_env", J.opaque(J.parse_object(F.col("value"))))
+    df = df.withColumn("_p", J.opaque(J.decode_payload(J.node(F.col("_env"), "$.content.payload"))))
     e, p = F.col("_env"), F.col("_p")
     t = J.present_text
     df = df.select(
@@ -111,7 +128,8 @@ def message_ingest(raw: DataFrame) -> DataFrame:
 
 def message_rejects(raw: DataFrame) -> DataFrame:
     """Distinct records whose value is null ('empty') or not a JSON object ('malformed')."""
-    unreadable = raw.filter(F.col("value").isNull() | J.parse_object(F.col("value")).isNull())
+    unreadable = raw.filter(F.col("value").isNull() | ~F.col("value").rlike(r"^\s*\{")
+                            | F.try_parse_json(F.col("value")).isNull())
     return distinct_records(unreadable).select(
         "topic", "kafka_partition", "kafka_offset", "value", "event_ts", "received_at",
         F.when(F.col("value").isNull(), F.lit("empty")).otherwise(F.lit("malformed")).alias("reason"))

@@ -108,3 +108,41 @@ def approx_login_reach(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total"),
         F.approx_count_distinct(F.lower("username"), rsd).cast("bigint").alias("users"),
         F.approx_count_distinct("ip_address", rsd).cast("bigint").alias("addresses"))
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the login reports return.
+ENRICH_LOGINS_SQL = """
+WITH l AS (
+  SELECT username, email, type, login_time,
+         CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+                THEN trim(split_part(forwarded_for, ',', 1))
+              WHEN remote_address IS NOT NULL AND remote_address <> '' THEN remote_address
+              ELSE 'unknown' END AS ip_address
+  FROM logins
+), n AS (
+  SELECT *, CASE WHEN regexp_matches(regexp_replace(ip_address, '^::ffff:', ''),
+                                     '^[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}$')
+                 THEN regexp_replace(ip_address, '^::ffff:', '') END AS bare
+  FROM l
+), v AS (
+  SELECT *, CASE WHEN bare IS NOT NULL
+                  AND greatest(split_part(bare, '.', 1)::BIGINT, split_part(bare, '.', 2)::BIGINT,
+                               split_part(bare, '.', 3)::BIGINT, split_part(bare, '.', 4)::BIGINT) <= 255
+                 THEN split_part(bare, '.', 1)::BIGINT * 16777216 + split_part(bare, '.', 2)::BIGINT * 65536
+                      + split_part(bare, '.', 3)::BIGINT * 256 + split_part(bare, '.', 4)::BIGINT END AS ip
+  FROM n
+)
+SELECT username, email, type, login_time, ip_address,
+       CASE WHEN g.ip_start IS NULL THEN 'Unknown'
+            ELSE coalesce(g.city, 'Unknown City') || ', ' || coalesce(g.country, 'Unknown Country') END AS location
+FROM v LEFT JOIN geo_ranges g ON v.ip BETWEEN g.ip_start AND g.ip_end
+"""
+
+DAILY_LOGINS_SQL = """
+SELECT CAST(login_time AS DATE) AS login_date, count(*) AS total,
+       count(*) FILTER (WHERE type = 'switch') AS switch_logins,
+       count(*) FILTER (WHERE type = 'dfsp') AS dfsp_logins
+FROM logins
+WHERE login_time >= TIMESTAMPTZ '2026-03-31 23:59:59+00' - INTERVAL 7 DAY
+GROUP BY 1 ORDER BY 1 DESC
+"""

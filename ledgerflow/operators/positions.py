@@ -187,3 +187,13 @@ def position_overview(limits: DataFrame, participants: DataFrame) -> DataFrame:
                     (F.col("net_debit_cap") - F.col("current_position") - F.col("reserved_amount"))
                     .cast("decimal(28,4)").alias("available"))
             .orderBy("dfsp_id", "currency"))
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the limit history returns.
+LIMIT_HISTORY_SQL = """
+SELECT change_id, dfsp_id, limit_type, currency, value,
+       coalesce(lag(value) OVER (PARTITION BY upper(dfsp_id), limit_type, currency
+                                 ORDER BY changed_at, change_id), 0) AS previous_value,
+       coalesce(changed_by, 'admin') AS changed_by, changed_at
+FROM limit_changes WHERE op = 'set'
+"""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import ingest, lifecycle, positions, reconciliation
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 
 @dataclass(frozen=True)
@@ -56,23 +56,28 @@ class Inputs:
 
     @property
     def raw(self) -> DataFrame:
-        return self.table("switch_messages")
+        return self._memo("_raw", lambda: spread(self.table("switch_messages")))
 
     @property
     def decoded(self) -> DataFrame:
         return self._memo("_decoded", lambda: ingest.decode(self.raw).filter("_readable"))
 
+    def decoded_kinds(self, *kinds: str) -> DataFrame:
+        """Readable records of some event kinds only (the topic filter reaches the scan)."""
+        return self._memo("_decoded_" + "_".join(kinds),
+                          lambda: ingest.decode(self.raw, kinds).filter("_readable"))
+
     @property
     def events(self) -> DataFrame:
         return self._memo("_events", lambda: ingest.distinct_records(self.decoded.select(*ingest.EVENT_COLUMNS)))
 
     @property
     def closes(self) -> DataFrame:
-        return self._memo("_closes", lambda: ingest.distinct_records(ingest.close_events(self.decoded)))
+        return self._memo("_closes", lambda: ingest.distinct_records(ingest.close_events(self.decoded_kinds("close"))))
 
     @property
     def steps(self) -> DataFrame:
-        return self._memo("_steps", lambda: lifecycle.transfer_steps(self.decoded))
+        return self._memo("_steps", lambda: lifecycle.transfer_steps(self.decoded_kinds(*ingest.LIFECYCLE_KINDS)))
 
     @property
     def transfers(self) -> DataFrame:

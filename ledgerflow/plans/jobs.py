@@ -37,25 +37,26 @@ def transfer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_transfer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.strict_transfer_lifecycle(Inputs(spark, data_dir).decoded)
+    return lifecycle.strict_transfer_lifecycle(Inputs(spark, data_dir).decoded_kinds(*ingest.LIFECYCLE_KINDS))
 
 
 def lifecycle_mode_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.lifecycle_mode_divergence(Inputs(spark, data_dir).decoded)
+    return lifecycle.lifecycle_mode_divergence(Inputs(spark, data_dir).decoded_kinds(*ingest.LIFECYCLE_KINDS))
 
 
 def transfer_state_log(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return journals.transfer_state_log(i.steps, i.decoded)
+    return journals.transfer_state_log(i.steps, i.decoded_kinds("notification", "admin"))
 
 
 def notification_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journals.notification_log(Inputs(spark, data_dir).decoded)
+    return journals.notification_log(Inputs(spark, data_dir).decoded_kinds("notification"))
 
 
 def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return journals.transfer_history(i.transfers, journals.transfer_state_log(i.steps, i.decoded))
+    return journals.transfer_history(i.transfers, journals.transfer_state_log(
+        i.steps, i.decoded_kinds("notification", "admin")))
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
