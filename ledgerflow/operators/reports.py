@@ -343,7 +343,7 @@ def participant_statements(transfers: DataFrame, participants: DataFrame, limits
         _count(st == "FAILED").alias("failed"),
         F.sum(F.when(committed & (F.upper("payer_fsp") == F.col("_who")), F.col("amount"))).alias("_sent"),
         F.sum(F.when(committed & (F.upper("payee_fsp") == F.col("_who")), F.col("amount"))).alias("_recv"))
-    p = participants.filter(F.col("email").isNotNull() & (F.trim("email") != "")).select(
+    p = participants.filter(F.col("email").isNotNull() & (F.col("email") != "")).select(
         "dfsp_id", "email", F.upper("dfsp_id").alias("_who"), F.upper("currency").alias("_cur"))
     lim = limits.select(F.col("dfsp_id").alias("_who"), F.col("currency").alias("_cur"),
                         F.col("current_position").alias("position"), F.col("net_debit_cap").alias("cap"))

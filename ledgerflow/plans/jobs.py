@@ -61,7 +61,7 @@ def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return journals.late_message_report(i.decoded, i.closes)
+    return journals.late_message_report(i.raw, i.closes)
 
 
 # Positions and limits
