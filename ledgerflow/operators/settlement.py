@@ -183,10 +183,11 @@ def plan_fund_movements(snapshots: DataFrame) -> DataFrame:
     acc = ledger.ledger_accounts(snapshots)
     has_acc = acc.groupBy("snapshot_id").agg(F.lit(True).alias("_has_accounts"))
     settle = (acc.filter(F.col("account_type") == "SETTLEMENT")
-              .select("snapshot_id", F.col("currency").alias("_acc_currency"), "ordinal", "account_id"))
+              .select(F.col("snapshot_id").alias("_sid"), F.col("currency").alias("_acc_currency"), "ordinal",
+                      "account_id"))
     plan = pos.join(has_acc, "snapshot_id", "left")
-    cand = plan.join(settle, (plan["snapshot_id"] == settle["snapshot_id"])
-                     & (plan["position_currency"] == settle["_acc_currency"]), "left").drop(settle["snapshot_id"])
+    cand = plan.join(settle, (plan["snapshot_id"] == settle["_sid"])
+                     & (plan["position_currency"] == settle["_acc_currency"]), "left").drop("_sid")
     first_settle = Window.partitionBy("snapshot_id").orderBy(F.col("ordinal").asc_nulls_last())
     cand = cand.withColumn("_rn", F.row_number().over(first_settle)).filter(F.col("_rn") == 1)
     p = F.col("position_value")
@@ -212,10 +213,10 @@ def movement_records(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     last = (outcomes.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
             .select("window_id", "dfsp_name", "action",
                     F.struct("succeeded", "balance_after", "error").alias("o")))
-    actions = (last.groupBy("window_id", "dfsp_name")
+    actions = (last.groupBy(F.col("window_id").alias("_wid"), F.col("dfsp_name").alias("_who"))
                .agg(F.map_from_entries(F.collect_list(F.struct("action", "o"))).alias("_o")))
-    p = plan.join(actions, (plan["window_id"] == actions["window_id"]) & (plan["participant"] == actions["dfsp_name"]),
-                  "left").drop(actions["window_id"]).drop("dfsp_name")
+    p = plan.join(actions, (plan["window_id"] == actions["_wid"]) & (plan["participant"] == actions["_who"]),
+                  "left").drop("_wid", "_who")
     get = lambda a: F.try_element_at(F.col("_o"), F.lit(a))
     ok = lambda a: F.coalesce(get(a)["succeeded"], F.lit(False))
     step = lambda typ, action, status, amount, src: F.struct(

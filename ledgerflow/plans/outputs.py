@@ -83,7 +83,7 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
     moves = settlement.movement_records(plan, i.table("movement_outcomes"))
     summary_moves = settlement.movement_summary(plan, moves)
     legs = i.legs
-    matched = (legs.filter(F.col("recon_status") == "MATCHED").groupBy("settlement_id")
+    matched = (legs.filter(F.col("recon_status") == "MATCHED").groupBy(F.col("settlement_id").alias("_msid"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("legs_matched")))
     by_window = settlement.net_positions_by_window(i.transfers, i.closes).groupBy("window_id").agg(
         F.sum(F.abs("net_position")).cast("decimal(28,4)").alias("net_volume"))
@@ -94,7 +94,7 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
                .join(summary_moves.select("window_id", F.col("success").alias("movements_ok"),
                                           F.col("failed").alias("movements_failed")), "window_id", "left")
                .withColumn("_sid", F.coalesce(F.col("settlement_id").cast("string"), F.col("window_id").cast("string")))
-               .join(matched, F.col("_sid") == matched["settlement_id"], "left").drop(matched["settlement_id"])
+               .join(matched, F.col("_sid") == matched["_msid"], "left").drop("_msid")
                .select("window_id", "status", "opened_at", "closed_at", "settled_at", "settlement_id",
                        F.coalesce("participants_recorded", F.lit(0).cast("bigint")).alias("participants_recorded"),
                        F.coalesce("net_volume", F.lit(0).cast("decimal(28,4)")).alias("net_volume"),
