@@ -35,10 +35,19 @@ def asof_lookup(facts: DataFrame, fact_ts: str, events: DataFrame, event_ts: str
     tie = list(tie_breaker or [])
     fields = [F.col(event_ts).alias("ts")] + [F.col(c).alias(f"_tb{i}") for i, c in enumerate(tie)]
     fields += [F.col(c) for c in values]
-    ev = (events.select(*keys, F.struct(*fields).alias("_ev"), F.to_date(event_ts).alias("_day"))
-          .groupBy(*keys, "_day").agg(F.sort_array(F.collect_list("_ev")).alias("_evs")))
-    fact_days = facts.select(*keys, F.to_date(fact_ts).alias("_day")).distinct()
-    cal = fact_days.join(ev, keys + ["_day"], "full")
+    tagged = events.select(*keys, F.struct(*fields).alias("_ev"), F.to_date(event_ts).alias("_day"))
+    ev = tagged.groupBy(*keys, "_day").agg(F.sort_array(F.collect_list("_ev")).alias("_evs"))
+    bounds = None
+    if keys:
+        fact_days = facts.select(*keys, F.to_date(fact_ts).alias("_day")).distinct()
+        cal = fact_days.join(ev, keys + ["_day"], "full")
+    else:
+        # Without keys the calendar is every day from the first to the last event,
+        # built from the events alone; facts outside it use the first or last event.
+        bounds = tagged.agg(F.min("_day").alias("_lo"), F.max("_day").alias("_hi"),
+                            F.min("_ev").alias("_first_ev"), F.max("_ev").alias("_last_ev"))
+        days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("_day"))
+        cal = days.join(ev, "_day", "left")
     by_key = Window.partitionBy(*keys).orderBy("_day")
     if backward:
         cal = cal.withColumn("_prev", F.last(F.try_element_at("_evs", F.lit(-1)), True).over(
@@ -48,6 +57,14 @@ def asof_lookup(facts: DataFrame, fact_ts: str, events: DataFrame, event_ts: str
             by_key.rowsBetween(1, Window.unboundedFollowing)))
     cal = cal.drop(*[c for c in cal.columns if c not in keys + ["_day", "_evs", "_prev", "_next"]])
     out = facts.withColumn("_day", F.to_date(fact_ts)).join(cal, keys + ["_day"], "left")
+    if bounds is not None:
+        from ledgerflow.functions.paging import attach
+        out = attach(out, bounds)
+        after_all, before_all = F.col("_day") > F.col("_hi"), F.col("_day") < F.col("_lo")
+        out = (out.withColumn("_prev", F.when(after_all, F.col("_last_ev")).otherwise(F.col("_prev"))
+                              if backward else F.lit(None))
+                  .withColumn("_next", F.when(before_all, F.col("_first_ev")).otherwise(F.col("_next"))
+                              if forward else F.lit(None)))
     t = F.col(fact_ts)
     drop_tb = [f"_tb{i}" for i in range(len(tie))]
     if backward:
@@ -58,7 +75,7 @@ def asof_lookup(facts: DataFrame, fact_ts: str, events: DataFrame, event_ts: str
         hit = F.filter("_evs", (lambda e: e["ts"] >= t) if forward_inclusive else (lambda e: e["ts"] > t))
         found = F.coalesce(F.try_element_at(hit, F.lit(1)), F.col("_next"))
         out = out.withColumn(forward, found.dropFields(*drop_tb) if drop_tb else found)
-    return out.drop("_day", "_evs", "_prev", "_next")
+    return out.drop("_day", "_evs", "_prev", "_next", "_lo", "_hi", "_first_ev", "_last_ev")
 
 
 def struct_field(col: str, field: str) -> Column:

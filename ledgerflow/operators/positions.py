@@ -75,7 +75,8 @@ def _scan(effects: DataFrame, reset_times: DataFrame, bucket_seconds: int):
              .withColumn("_c_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
              .withColumn("_m", F.min("_s").over(run)))
     buckets = local.groupBy(*part, "_closed").agg(
-        F.sum("_d").alias("_T"), F.min("_s").alias("_M"), F.sum("_c").alias("_C"))
+        F.sum("_d").alias("_T"), F.min("_s").alias("_M"), F.sum("_c").alias("_C"),
+        F.max(ct.isin("RESERVE", "COMMIT")).alias("_creates"))
     w2 = Window.partitionBy(*KEY, "_epoch").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (buckets.withColumn("_carry_d", F.coalesce(F.sum("_T").over(w2), F.lit(0)))
                .withColumn("_carry_c", F.coalesce(F.sum("_C").over(w2), F.lit(0))))
@@ -108,13 +109,13 @@ def position_balances(effects: DataFrame, reset_times: DataFrame,
     latest reset counts, so a key idle since then shows zeros.
     """
     _, carried = _scan(effects, reset_times, bucket_seconds)
-    live = (carried.filter(~F.col("_closed"))
-            .groupBy(*KEY).agg(F.sum("_T").alias("_S"), F.min("_reach").alias("_low"),
-                               F.sum("_C").alias("_P")))
+    live = ~F.col("_closed")
+    final = carried.groupBy(*KEY).agg(
+        F.sum(F.when(live, F.col("_T"))).alias("_S"), F.min(F.when(live, F.col("_reach"))).alias("_low"),
+        F.sum(F.when(live, F.col("_C"))).alias("_P"), F.max("_creates").alias("_creates"))
     reserved = F.col("_S") - F.least(F.lit(0), F.col("_low"))
-    keys = effects.filter(F.col("change_type").isin("RESERVE", "COMMIT")).select(*KEY).distinct()
     zero = F.lit(0).cast("decimal(28,4)")
-    return keys.join(live, KEY, "left").select(
+    return final.filter(F.col("_creates")).select(
         *KEY,
         F.coalesce(F.col("_P").cast("decimal(28,4)"), zero).alias("current_position"),
         F.coalesce(reserved.cast("decimal(28,4)"), zero).alias("reserved_amount"))
