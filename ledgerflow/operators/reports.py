@@ -180,32 +180,56 @@ def dashboard(transfers: DataFrame, start, end, as_of, k: int = 5) -> dict[str,
 
 
 def dashboard_panels(transfers: DataFrame, start, end, as_of, k: int = 5) -> DataFrame:
-    """The dashboard as one long frame: panel, key, metric and value rows."""
-    panels = dashboard(transfers, start, end, as_of, k)
-    long = []
-    s = panels["status_summary"]
-    long.append(s.select(F.lit("status_summary").alias("panel"), F.lit(None).cast("string").alias("key"),
-                         F.explode(F.map_from_arrays(
-                             F.array(*[F.lit(c) for c in s.columns]),
-                             F.array(*[F.col(c).cast("string") for c in s.columns]))).alias("metric", "value")))
-    v = panels["volume_by_currency"]
-    long.append(v.select(F.lit("volume_by_currency").alias("panel"), F.col("currency").alias("key"),
-                         F.explode(F.map_from_arrays(F.array(F.lit("volume"), F.lit("count")),
-                                                     F.array(F.col("volume").cast("string"),
-                                                             F.col("count").cast("string")))).alias("metric", "value")))
-    h = panels["hourly_activity"]
-    long.append(h.select(F.lit("hourly_activity").alias("panel"), F.col("hour_start").cast("string").alias("key"),
-                         F.explode(F.map_from_arrays(F.array(F.lit("total"), F.lit("success"), F.lit("failed")),
-                                                     F.array(F.col("total").cast("string"), F.col("success").cast("string"),
-                                                             F.col("failed").cast("string")))).alias("metric", "value")))
-    p = panels["top_payers"]
-    long.append(p.select(F.lit("top_payers").alias("panel"),
-                         F.concat_ws(":", F.col("rank").cast("string"), F.col("payer_fsp")).alias("key"),
-                         F.explode(F.map_from_arrays(F.array(F.lit("volume"), F.lit("count")),
-                                                     F.array(F.col("volume").cast("string"),
-                                                             F.col("count").cast("string")))).alias("metric", "value")))
-    out = long[0]
-    for frame in long[1:]:
+    """One dashboard refresh as long rows (panel, key, metric, value), from one read.
+
+    The four panels are grouping sets of one aggregation: () for the status
+    summary, currency for volumes, creation hour for hourly activity and
+    payer for the top payers.  Each panel's own filter is a condition inside
+    its aggregates, so the transfers are scanned once and shuffled once.
+    """
+    st = F.col("status")
+    in_period = created_between(start, end)
+    recent = F.col("created_at") >= (F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 24 HOURS"))
+    committed = st == "COMMITTED"
+    t = transfers.select("status", "currency", "payer_fsp", "amount", "created_at",
+                         F.date_trunc("hour", "created_at").alias("hour_start"),
+                         in_period.alias("_in"), recent.alias("_recent"))
+    g = t.groupingSets([[], ["currency"], ["hour_start"], ["payer_fsp"]], "currency", "hour_start", "payer_fsp").agg(
+        F.grouping_id().alias("_gid"),
+        F.count_if(F.col("_in")).cast("bigint").alias("total"),
+        *[F.count_if(F.col("_in") & (st == s)).cast("bigint").alias(s.lower()) for s in STATUSES],
+        F.sum(F.when(F.col("_in") & committed, F.col("amount"))).cast("decimal(28,4)").alias("period_volume"),
+        F.count_if(F.col("_recent")).cast("bigint").alias("recent_total"),
+        F.count_if(F.col("_recent") & committed).cast("bigint").alias("recent_success"),
+        F.count_if(F.col("_recent") & (st == "FAILED")).cast("bigint").alias("recent_failed"),
+        F.sum(F.when(committed, F.col("amount"))).cast("decimal(28,4)").alias("all_volume"),
+        F.count_if(committed).cast("bigint").alias("all_committed"))
+    # grouping_id bits follow the column order (currency, hour_start, payer_fsp): 0 marks a grouped column.
+    summary_gid, currency_gid, hour_gid, payer_gid = 7, 3, 5, 6
+
+    def long(panel, frame, key, metrics):
+        return frame.select(F.lit(panel).alias("panel"), key.cast("string").alias("key"), F.explode(F.map_from_arrays(
+            F.array(*[F.lit(m) for m in metrics]), F.array(*[F.col(m).cast("string") for m in metrics])))
+            .alias("metric", "value"))
+    summary = g.filter(F.col("_gid") == summary_gid).withColumn(
+        "success_pct", F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
+            F.round(F.col("committed") / F.col("total") * 100, 2)))
+    volumes = (g.filter((F.col("_gid") == currency_gid) & (F.col("committed") > 0))
+               .select("currency", F.col("period_volume").alias("volume"), F.col("committed").alias("count")))
+    hourly = (g.filter((F.col("_gid") == hour_gid) & (F.col("recent_total") > 0))
+              .select("hour_start", F.col("recent_total").alias("total"), F.col("recent_success").alias("success"),
+                      F.col("recent_failed").alias("failed")))
+    payers = g.filter((F.col("_gid") == payer_gid) & (F.col("all_committed") > 0)).select(
+        "payer_fsp", F.col("all_volume").alias("volume"), F.col("all_committed").alias("count"))
+    top = top_k(payers, [F.col("volume").desc_nulls_last(), F.col("payer_fsp").asc_nulls_last()], k)
+    parts = [
+        long("status_summary", summary, F.lit(None), ["total"] + [s.lower() for s in STATUSES] + ["success_pct"]),
+        long("volume_by_currency", volumes, F.col("currency"), ["volume", "count"]),
+        long("hourly_activity", hourly, F.col("hour_start"), ["total", "success", "failed"]),
+        long("top_payers", top, F.concat_ws(":", F.col("rank").cast("string"), F.col("payer_fsp")), ["volume", "count"]),
+    ]
+    out = parts[0]
+    for frame in parts[1:]:
         out = out.unionByName(frame)
     return out
 
