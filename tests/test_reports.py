@@ -147,3 +147,20 @@ def test_initiator_merge_patches_and_deletes(spark):
     assert (r[0]["name"], r[0]["short_name"], r[0]["currency"], r[0]["status"], r[0]["note"]) == (
         "One", "o", "BDT", "INACTIVE", "n")
     assert {x["change_id"]: x["reject_reason"] for x in rejects.collect()} == {4: "unknown_id", 5: "missing_field"}
+
+
+def test_dashboard_panels_equal_the_separate_reports(transfers):
+    period, as_of = ("2026-03-01 00:00:00", "2026-03-31 00:00:00"), "2026-03-17 12:00:00"
+    rows = {(r["panel"], r["key"], r["metric"]): r["value"]
+            for r in reports.dashboard_panels(transfers, *period, as_of).collect()}
+    parts = reports.dashboard(transfers, *period, as_of)
+    s = parts["status_summary"].collect()[0]
+    assert all(float(rows[("status_summary", None, c)]) == float(s[c]) for c in s.asDict())
+    for r in parts["volume_by_currency"].collect():
+        assert rows[("volume_by_currency", r["currency"], "volume")] == str(r["volume"])
+    for r in parts["hourly_activity"].collect():
+        assert rows[("hourly_activity", str(r["hour_start"]), "total")] == str(r["total"])
+    top = parts["top_payers"].collect()
+    assert len([k for k in rows if k[0] == "top_payers" and k[2] == "count"]) == len(top) == 1
+    for r in top:
+        assert rows[("top_payers", f"{r['rank']}:{r['payer_fsp']}", "volume")] == str(r["volume"])
