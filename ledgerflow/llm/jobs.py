@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (language_id, line_quality, mixing, packing, page_text, secret_scan, token_counts,
-                            vector_dedup, vector_search)
+from ledgerflow.llm import (language_id, line_quality, mixing, packing, page_text, secret_scan, text_dedup,
+                            token_counts, vector_dedup, vector_search)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,6 +56,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.secret_report(table(spark, data_dir, "documents"))
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return text_dedup.similar_documents(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of all documents."""
     docs = table(spark, data_dir, "documents")

@@ -197,6 +197,14 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE
     return LineModel.fit(bins, length, lines, np.array([int(r.label > 0) for r in rows], np.int64))
 
 
+def _scores(model: LineModel, texts: pa.Array) -> np.ndarray:
+    """Scores of whole texts; those without text have 0."""
+    bins, length, lines = line_features(texts)
+    score = model.scores(model.document_means(bins, length, lines))
+    filled = np.bincount(np.repeat(np.arange(len(lines)), lines), length, len(lines)) > 0
+    return np.where(filled, score, 0.0)
+
+
 def score_quality(docs: DataFrame, model: LineModel, keep: float = KEEP_SCORE) -> DataFrame:
     """Quality of every whole text: ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` 0 or 1.
 
@@ -209,10 +217,7 @@ def score_quality(docs: DataFrame, model: LineModel, keep: float = KEEP_SCORE) -
         fitted = LineModel(*parts)
 
         def apply(batch: pa.RecordBatch) -> dict:
-            bins, length, lines = line_features(batch.column("text"))
-            score = fitted.scores(fitted.document_means(bins, length, lines))
-            filled = np.bincount(np.repeat(np.arange(len(lines)), lines), length, len(lines)) > 0
-            score = np.where(filled, score, 0.0)
+            score = _scores(fitted, batch.column("text"))
             return {"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "score": score,
                     "predicted": (score >= keep).astype(np.int32)}
         return apply
@@ -222,8 +227,17 @@ def score_quality(docs: DataFrame, model: LineModel, keep: float = KEEP_SCORE) -
     return map_texts(rows, make, "doc_id long, held_out boolean, score double, predicted int")
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, with all their columns."""
-    scores = score_quality(docs, fit_line_quality(docs, labels))
-    kept = scores.where("predicted = 1").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+def keep_good(docs: DataFrame, model: LineModel, keep: float = KEEP_SCORE) -> DataFrame:
+    """The documents that score ``keep`` or more, with all their columns as they are."""
+    fields = docs.schema.fields
+    parts = (model.weights, model.change, model.slope, model.shift)
+
+    def make():
+        fitted = LineModel(*parts)
+
+        def apply(batch: pa.RecordBatch) -> dict:
+            good = batch.filter(pa.array(_scores(fitted, batch.column("text")) >= keep))
+            return {f.name: good.column(f.name) for f in fields}
+        return apply
+
+    return map_texts(docs, make, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields))
