@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import arrow_schema, sliced
+from ledgerflow.llm.texts import arrow_schema, kept_in_worker, sliced
 
 SEQUENCE = 2048
 #: Cost, in tokens of padding, of ending a window inside a document: after a sentence, after a comma or the like, and
@@ -154,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, last_id: int = 1, size:
     target = arrow_schema(SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = kept_in_worker(f"words {zlib.crc32(definition.encode())}", lambda: WordEncoder(definition))
         waiting: list = []
         held = 0
         sequence = TaskContext.get().partitionId() << 36

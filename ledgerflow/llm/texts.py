@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import SimpleNamespace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,19 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def kept_in_worker(key: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in each Python worker.
+
+    A worker runs many tasks, and each receives new copies of this package's
+    functions and globals.  What is costly to make is therefore kept beside
+    the loaded modules.
+    """
+    kept = sys.modules.setdefault("ledgerflow_kept_in_worker", SimpleNamespace(made={})).made
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     """Powers 0 to ``count`` of ``base`` modulo 2**64."""
     out = np.ones(count + 1, np.uint64)

@@ -9,6 +9,7 @@ lowest-ranked pair, all words at once; what is left at the end is counted.
 from __future__ import annotations
 
 import re
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import byte_lengths, map_texts
+from ledgerflow.llm.texts import byte_lengths, kept_in_worker, map_texts
 
 SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
@@ -147,10 +148,9 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
         model = file.read()
 
     def make():
-        counter, known = PieceCounter(model), {}
+        counter, known = kept_in_worker(f"pieces {zlib.crc32(model)}", lambda: (PieceCounter(model), {}))
 
         def apply(batch: pa.RecordBatch) -> dict:
-            nonlocal known
             split = [words(x) for x in batch.column("text").to_pylist()]
             new = list(set().union(*split) - known.keys())
             known.update(zip(new, counter.count(new).tolist()))
@@ -159,7 +159,7 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 if len(x) > KEPT_CHARS:
                     del known[x]
             if len(known) > KEPT_WORDS:
-                known = {}
+                known.clear()
             return {"doc_id": batch.column("doc_id"), "n_bytes": byte_lengths(batch.column("text")),
                     "n_tokens": counts, "over_limit": counts > limit}
         return apply
