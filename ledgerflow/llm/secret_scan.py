@@ -58,7 +58,7 @@ def random_windows(text: str) -> list[tuple[int, int]]:
     digits = lower = upper = beyond_hex = 0
     spans: list[list[int]] = []
     for i, char in enumerate(text):
-        for c, step in ((char, 1), (text[i - WINDOW], -1)) if i >= WINDOW else ((char, 1),):
+        for c, step in ((text[i - WINDOW], -1), (char, 1)) if i >= WINDOW else ((char, 1),):
             n = counts.get(c, 0)
             counts[c] = n + step
             bits += _COUNT_BITS[n + step] - _COUNT_BITS[n]

@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, stored
@@ -38,8 +38,8 @@ ALIKE = 75
 BUCKET, LEAST_BUCKETS = 1 << 21, 256
 #: Longest extension of a prefix.
 MOST_LEVELS = 8
-#: Rounds in which documents meet one partner per shingle.
-PARTNER_ROUNDS = 2
+#: Turns in which documents meet the partners of their shingles, and the most partners of a document in a turn.
+PARTNER_ROUNDS, PARTNERS = 2, 4
 
 _FOLD = np.arange(256)
 _FOLD[ord("A"):ord("Z") + 1] += 32
@@ -221,16 +221,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "size", "levels", "shingle", F.greatest(F.lit(1), F.col("place") - F.col("start") + 2).alias("level"))
     links = None
     groups = None
-    for last in [False] * PARTNER_ROUNDS + [True]:
+    for turn in range(PARTNER_ROUNDS + 1):
         grouped = meeting.withColumn("component", F.col("doc_id"))
         if groups is not None:
             grouped = meeting.join(groups, F.col("doc_id") == F.col("node"), "left").drop("node").withColumn(
                 "component", F.coalesce("component", "doc_id"))
-        # Shingles that only one component has are settled.
+        # Shingles that only one component has are settled. Each turn deals out other partners.
         partner = grouped.groupBy("shingle").agg(
-            F.min(F.struct("component", "doc_id")).alias("partner"), F.max("component").alias("other")).where(
-            F.col("partner.component") != F.col("other"))
-        if last:
+            F.min(F.struct(F.xxhash64(F.lit(turn), F.col("shingle") % PARTNERS, "doc_id").alias("order"),
+                           "component", "doc_id")).alias("partner"),
+            F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        if turn == PARTNER_ROUNDS:
             mine = grouped.join(partner.select("shingle"), "shingle")
             theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "size", "levels", "level",
                                                                                 "component")])
@@ -244,7 +245,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         else:
             pairs = grouped.join(partner, "shingle").where(F.col("component") != F.col("partner.component")).groupBy(
                 F.col("doc_id").alias("a"), F.col("partner.doc_id").alias("b")).agg(F.count("*").alias("n"))
-            pairs = pairs.groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("b"))
+            order = Window.partitionBy("a").orderBy(F.desc("n"), "b")
+            pairs = pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= PARTNERS).select("a", "b")
         new = stored(_verified(pairs, found), "links")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
