@@ -76,7 +76,3 @@ def asof_lookup(facts: DataFrame, fact_ts: str, events: DataFrame, event_ts: str
         found = F.coalesce(F.try_element_at(hit, F.lit(1)), F.col("_next"))
         out = out.withColumn(forward, found.dropFields(*drop_tb) if drop_tb else found)
     return out.drop("_day", "_evs", "_prev", "_next", "_lo", "_hi", "_first_ev", "_last_ev")
-
-
-def struct_field(col: str, field: str) -> Column:
-    return F.col(col).getField(field)

@@ -4,9 +4,10 @@ A list report returns every matching row, numbered in its sort order, with
 the total and page count on every row; a page is then a ``row_no`` range.
 
 Numbering does not use a global window (that would pull every row into one
-task).  The rows are range-partitioned and sorted, each partition counts its
-rows, and a table with one row per partition gives each partition its
-offset and the grand total.  That table is tiny, so it is broadcast.
+task).  The rows are range-partitioned, sorted and checkpointed once, so that
+counts and rows see the same partitions.  A table with one row per partition
+gives each partition its offset and the grand total.  That table is tiny, so
+it is broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import work_dir
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
                 total: str | None = None, page_size: int | None = None,
@@ -26,6 +29,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
     tagged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # A second sort could cut the partitions elsewhere, and numbers would repeat.
+    work_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts
@@ -42,11 +48,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
     return out.drop("_pid", "_mid", "_offset", "_total")
 
 
-def grand_total(df: DataFrame, name: str = "total") -> DataFrame:
-    """One-row frame with the row count of ``df`` (partial counts, then one sum)."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df``."""
     return (df.withColumn("_one", F.lit(1))
@@ -54,17 +55,6 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .drop("_one"))
 
 
-def page(df: DataFrame, page_no: int, page_size: int, name: str = "row_no") -> DataFrame:
-    """Rows of one page, pages counted from 1 (lower pages are clamped to 1)."""
-    first = (max(page_no, 1) - 1) * page_size + 1
-    return df.filter((F.col(name) >= first) & (F.col(name) < first + page_size))
-
-
-def clamp_page_size(size: int | None, default: int = 50, cap: int | None = 200) -> int:
-    size = default if not size or size < 1 else size
-    return min(size, cap) if cap else size
-
-
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank",
           dtype: str = "int") -> DataFrame:
     """The first ``k`` rows in ``order`` (a unique order), ranked from 1."""

@@ -19,7 +19,3 @@ def parse_iso(text: Column) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` after truncating both to seconds."""
     return (F.unix_seconds(seconds(end)) - F.unix_seconds(seconds(start))).cast("bigint")
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)

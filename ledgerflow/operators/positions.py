@@ -18,6 +18,8 @@ payments is then spread over many buckets and tasks instead of one.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,8 +130,7 @@ def limit_history(limit_changes: DataFrame) -> DataFrame:
     """
     sets = limit_changes.filter(F.col("op") == "set")
     grp = Window.partitionBy(F.upper("dfsp_id"), "limit_type", "currency").orderBy("changed_at", "change_id")
-    return (sets.withColumn("previous_value", F.coalesce(F.lag("value").over(grp),
-                                                         F.lit(0).cast("decimal(18,4)")))
+    return (sets.withColumn("previous_value", F.lag("value", 1, Decimal(0)).over(grp))
             .select("change_id", "dfsp_id", "limit_type", "currency", "value",
                     F.col("previous_value").cast("decimal(18,4)").alias("previous_value"),
                     F.coalesce("changed_by", F.lit("admin")).alias("changed_by"), "changed_at")
@@ -182,7 +183,7 @@ def position_overview(limits: DataFrame, participants: DataFrame) -> DataFrame:
     """Positions with the participant's name and headroom, by participant and currency."""
     names = (participants.select(F.upper("dfsp_id").alias("_id"), "name")
              .groupBy("_id").agg(F.min("name").alias("dfsp_name")))
-    return (limits.join(F.broadcast(names), limits["dfsp_id"] == names["_id"], "left")
+    return (limits.join(names, limits["dfsp_id"] == names["_id"], "left")
             .select("dfsp_id", "currency", "dfsp_name", "current_position", "reserved_amount",
                     "net_debit_cap",
                     (F.col("net_debit_cap") - F.col("current_position") - F.col("reserved_amount"))
@@ -193,8 +194,8 @@ def position_overview(limits: DataFrame, participants: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, raw tables as views) stating what the limit history returns.
 LIMIT_HISTORY_SQL = """
 SELECT change_id, dfsp_id, limit_type, currency, value,
-       coalesce(lag(value) OVER (PARTITION BY upper(dfsp_id), limit_type, currency
-                                 ORDER BY changed_at, change_id), 0) AS previous_value,
+       lag(value, 1, 0) OVER (PARTITION BY upper(dfsp_id), limit_type, currency
+                              ORDER BY changed_at, change_id) AS previous_value,
        coalesce(changed_by, 'admin') AS changed_by, changed_at
 FROM limit_changes WHERE op = 'set'
 """

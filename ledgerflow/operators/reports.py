@@ -234,14 +234,12 @@ def dashboard_panels(transfers: DataFrame, start, end, as_of, k: int = 5) -> Dat
     return out
 
 
-def report_rows(transfers: DataFrame, limit: int | None = None, **filters) -> DataFrame:
-    """Filtered transfers newest first with whole seconds to complete.  ``limit`` is optional."""
+def report_rows(transfers: DataFrame, **filters) -> DataFrame:
+    """Filtered transfers newest first with whole seconds to complete."""
     t = transfers.filter(transfer_filter(**filters)).select(
         "transfer_id", "payer_fsp", "payee_fsp", "amount", "currency", "status", "created_at",
         "completed_at", F.when(F.col("completed_at").isNotNull(), _duration()).alias("duration_sec"))
     order = [F.col("created_at").desc(), F.col("transfer_id").asc()]
-    if limit:
-        t = t.orderBy(*order).limit(limit)
     out = number_rows(t, order)
     return out.select("row_no", "transfer_id", "payer_fsp", "payee_fsp", "amount", "currency", "status",
                       "created_at", "completed_at", "duration_sec")
@@ -311,7 +309,7 @@ def report_metrics(transfers: DataFrame, **filters) -> DataFrame:
     return a.select(F.inline(rows))
 
 
-def export_report(transfers: DataFrame, cap: int | None = None, **filters) -> DataFrame:
+def export_report(transfers: DataFrame, **filters) -> DataFrame:
     """Export rows newest first, numbered, amount null as 0, plus a TOTAL row."""
     t = transfers.filter(transfer_filter(**filters)).select(
         "transfer_id", "payer_fsp", "payee_fsp",
@@ -319,8 +317,6 @@ def export_report(transfers: DataFrame, cap: int | None = None, **filters) -> Da
         "created_at", "completed_at",
         F.when(F.col("completed_at").isNotNull(), _duration()).alias("duration_sec"))
     order = [F.col("created_at").desc(), F.col("transfer_id").asc()]
-    if cap:
-        t = t.orderBy(*order).limit(cap)
     rows = number_rows(t, order)
     total = rows.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,4)").alias("amount")).select(
         F.lit(None).cast("bigint").alias("row_no"), F.lit("TOTAL").alias("transfer_id"),

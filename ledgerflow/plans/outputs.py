@@ -34,6 +34,8 @@ def ingest_batch(spark: SparkSession, records: DataFrame, root: str, batch_id) -
     events = events.join(seen.select(*ingest.RECORD_KEY, "event_date"), ingest.RECORD_KEY + ["event_date"], "left_anti")
     store.append_batch(events, f"{root}/events", batch_id, partition_by=["event_date"])
     rejects = ingest.message_rejects(records)
+    known = store.read_journal(spark, f"{root}/rejects", rejects.schema, before_batch=batch_id)
+    rejects = rejects.join(known.select(*ingest.RECORD_KEY), ingest.RECORD_KEY, "left_anti")
     store.append_batch(rejects, f"{root}/rejects", batch_id)
 
 
@@ -83,8 +85,12 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
     moves = settlement.movement_records(plan, i.table("movement_outcomes"))
     summary_moves = settlement.movement_summary(plan, moves)
     legs = i.legs
+    # A leg matched at a close carries the window's id, one matched at a settlement the settlement's.
+    ids = windows.select("window_id", F.col("window_id").cast("string").alias("_id")).union(
+        records.select("window_id", F.col("settlement_id").cast("string"))).distinct()
     matched = (legs.filter(F.col("recon_status") == "MATCHED").groupBy(F.col("settlement_id").alias("_msid"))
-               .agg(F.count(F.lit(1)).cast("bigint").alias("legs_matched")))
+               .agg(F.count(F.lit(1)).alias("_n")).join(ids, F.col("_msid") == F.col("_id"))
+               .groupBy("window_id").agg(F.sum("_n").cast("bigint").alias("legs_matched")))
     by_window = settlement.net_positions_by_window(i.transfers, i.closes).groupBy("window_id").agg(
         F.sum(F.abs("net_position")).cast("decimal(28,4)").alias("net_volume"))
     recorded = records.groupBy("window_id").agg(
@@ -93,8 +99,7 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
     summary = (windows.join(recorded, "window_id", "left").join(by_window, "window_id", "left")
                .join(summary_moves.select("window_id", F.col("success").alias("movements_ok"),
                                           F.col("failed").alias("movements_failed")), "window_id", "left")
-               .withColumn("_sid", F.coalesce(F.col("settlement_id").cast("string"), F.col("window_id").cast("string")))
-               .join(matched, F.col("_sid") == matched["_msid"], "left").drop("_msid")
+               .join(matched, "window_id", "left")
                .select("window_id", "status", "opened_at", "closed_at", "settled_at", "settlement_id",
                        F.coalesce("participants_recorded", F.lit(0).cast("bigint")).alias("participants_recorded"),
                        F.coalesce("net_volume", F.lit(0).cast("decimal(28,4)")).alias("net_volume"),

@@ -17,7 +17,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 MARKER = "_LATEST"
 
@@ -40,9 +40,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    # A plain rename fails if the file exists; this one replaces it, so that a reader always finds one of the two.
+    kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(hpath).toUri(),
+                                                               spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -93,16 +97,19 @@ def append_batch(df: DataFrame, root: str, batch_id: int | str, partition_by: li
 
 
 def read_journal(spark: SparkSession, root: str, schema: StructType, before_batch=None) -> DataFrame:
-    """All batches of a journal (optionally only those before ``before_batch``)."""
+    """All batches of a journal, or all but ``before_batch``, which a retry writes again.
+
+    Batch ids are read as the text they were written as, and batches may be empty.
+    """
     fs, hpath, _ = _fs(spark, root)
     if not fs.exists(hpath) or not [st for st in fs.listStatus(hpath) if st.getPath().getName().startswith("batch=")]:
         return spark.createDataFrame([], schema)
     from pyspark.sql import functions as F
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.schema(StructType([*schema.fields, StructField("batch", StringType())])).option(
+        "basePath", root).parquet(root)
     if before_batch is not None:
-        df = df.filter(F.col("batch").cast("string") != str(before_batch))
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols)
+        df = df.filter(F.col("batch") != str(before_batch))
+    return df.select(*schema.fieldNames())
 
 
 def new_run_folder(base: str, name: str) -> str:

@@ -20,18 +20,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on an input with fewer splits than the default parallelism.
-
-    A large input already arrives in many splits and is returned unchanged;
-    a small file with a few row groups would otherwise decode on a few cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_switch_tables(spark: SparkSession, location: str,
                        names: list[str] | None = None) -> dict[str, DataFrame]:
     """Typed scans of every named table under ``location``.
