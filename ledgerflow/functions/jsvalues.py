@@ -7,11 +7,12 @@ of fields takes the first present one.  The string ``"0"`` is present.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 ZERO_LIKE = r"^-?0*(\.0*)?([eE].*)?$"
+_END = "end of the text"
 
 
 def opaque(c: Column) -> Column:
@@ -27,9 +28,25 @@ def opaque(c: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, c)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a key; the last value counts, as in the switch."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_whole(text: Column) -> Column:
+    """The variant of a text that is one JSON value and nothing else; null for any other text.
+
+    The parser stops after the first value and ignores what follows.  The
+    text is therefore parsed as the first item of a list, whose second item
+    is only reached if nothing else comes between.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, node(both, "$[0]"))
+
+
 def parse_object(text: Column) -> Column:
     """The variant of a JSON text that is an object; null for anything else."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    return F.when(text.rlike(r"^\s*\{"), parse_whole(text))
 
 
 def is_object(v: Column) -> Column:
@@ -77,7 +94,7 @@ def decode_payload(payload: Column) -> Column:
     kind = F.schema_of_variant(payload)
     b64 = F.regexp_extract(as_text, r"base64,(.+)\z", 1)
     decoded = F.try_to_binary(F.translate(b64, "-_", "+/"), F.lit("base64")).cast("string")
-    from_text = F.when(as_text.rlike(r"base64,.+\z"), F.try_parse_json(decoded)).otherwise(
-        F.try_parse_json(as_text))
+    from_text = F.when(as_text.rlike(r"base64,.+\z"), parse_whole(decoded)).otherwise(
+        parse_whole(as_text))
     candidate = F.when(kind.startswith("OBJECT"), payload).when(kind == "STRING", from_text)
     return F.when(is_object(candidate), candidate)

@@ -78,6 +78,7 @@ def decode(raw: DataFrame, kinds=None) -> DataFrame:
     :func:`ledgerflow.functions.jsvalues.opaque`); later filters on decoded
     fields stop above the parse instead of repeating it.
     """
+    J.accept_repeated_keys(raw.sparkSession)
     if kinds is not None:
         raw = raw.filter(F.col("topic").isin(*topics_of(kinds)))
     df = raw.withColumn("_env", J.opaque(J.parse_object(F.col("value"))))
@@ -128,8 +129,8 @@ def message_ingest(raw: DataFrame) -> DataFrame:
 
 def message_rejects(raw: DataFrame) -> DataFrame:
     """Distinct records whose value is null ('empty') or not a JSON object ('malformed')."""
-    unreadable = raw.filter(F.col("value").isNull() | ~F.col("value").rlike(r"^\s*\{")
-                            | F.try_parse_json(F.col("value")).isNull())
+    J.accept_repeated_keys(raw.sparkSession)
+    unreadable = raw.filter(J.parse_object(F.col("value")).isNull())
     return distinct_records(unreadable).select(
         "topic", "kafka_partition", "kafka_offset", "value", "event_ts", "received_at",
         F.when(F.col("value").isNull(), F.lit("empty")).otherwise(F.lit("malformed")).alias("reason"))

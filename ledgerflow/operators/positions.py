@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.asof import asof_lookup
+from ledgerflow.functions.filters import all_of, equal, same_text
 from ledgerflow.functions.timefn import seconds
 from ledgerflow.operators import ingest
 
@@ -123,6 +124,11 @@ def position_balances(effects: DataFrame, reset_times: DataFrame,
         F.coalesce(reserved.cast("decimal(28,4)"), zero).alias("reserved_amount"))
 
 
+def search_journal(journal: DataFrame, dfsp_id: str | None = None, transfer_id: str | None = None) -> DataFrame:
+    """Journal rows of a participant (case ignored) or of a transfer."""
+    return journal.filter(all_of(same_text("dfsp_id", dfsp_id), equal("transfer_id", transfer_id)))
+
+
 def limit_history(limit_changes: DataFrame) -> DataFrame:
     """Each limit setting with the value it replaced, newest first.
 

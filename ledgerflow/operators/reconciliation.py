@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.asof import asof_lookup
+from ledgerflow.functions.filters import all_of, between, equal, same_text
 from ledgerflow.functions.timefn import seconds
 from ledgerflow.operators import ingest
 
@@ -119,8 +120,15 @@ def recon_report(legs: DataFrame, start, end) -> DataFrame:
                       "matched", "unmatched", "total")
 
 
-def search_legs(legs: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Legs with the transfer's payer, payee and status (left join on the unique id)."""
+def search_legs(legs: DataFrame, transfers: DataFrame, dfsp_id: str | None = None, status: str | None = None,
+                start=None, end=None) -> DataFrame:
+    """Legs with the transfer's payer, payee and status (left join on the unique id).
+
+    Optional filters: the leg's participant (case ignored), its reconciliation
+    status, and a range of creation times, both ends inclusive.
+    """
+    legs = legs.filter(all_of(same_text("dfsp_id", dfsp_id), equal("recon_status", status),
+                              *between("created_at", start, end)))
     t = transfers.select("transfer_id", "payer_fsp", "payee_fsp", F.col("status").alias("transfer_status"))
     return legs.join(t, "transfer_id", "left")
 

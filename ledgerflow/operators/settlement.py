@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.asof import asof_lookup
+from ledgerflow.functions.filters import all_of, equal, holds_text
 from ledgerflow.functions.timefn import seconds
 from ledgerflow.operators import ledger
 
@@ -162,7 +163,15 @@ def completed_records(settlements: DataFrame, snapshots: DataFrame) -> DataFrame
         F.lit(0).cast("decimal(18,4)").alias("after_position"))
 
 
+def search_completed(records: DataFrame, window_id: int | None = None, settlement_id: int | None = None,
+                     dfsp_name: str | None = None) -> DataFrame:
+    """Completed records of a window, a settlement or participants whose name holds a text."""
+    return records.filter(all_of(equal("window_id", window_id), equal("settlement_id", settlement_id),
+                                 holds_text("dfsp_name", dfsp_name)))
+
+
 def completed_report(records: DataFrame) -> DataFrame:
+    """Totals over completed records, all or those of :func:`search_completed`."""
     return records.agg(
         F.coalesce(F.sum(F.abs("net_amount")), F.lit(0)).cast("decimal(28,4)").alias("total_volume"),
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
@@ -263,7 +272,15 @@ def movement_summary(plan: DataFrame, records: DataFrame) -> DataFrame:
                       "failed", "skipped", (F.col("failed") == 0).alias("success"))
 
 
+def search_movements(records: DataFrame, type: str | None = None, window_id: int | None = None,
+                     dfsp_name: str | None = None, status: str | None = None) -> DataFrame:
+    """Finalize records of a type, window or status, or of participants whose name holds a text."""
+    return records.filter(all_of(equal("type", type), equal("window_id", window_id),
+                                 holds_text("dfsp_name", dfsp_name), equal("status", status)))
+
+
 def finalize_report(records: DataFrame) -> DataFrame:
+    """Totals over finalize records, all or those of :func:`search_movements`."""
     credit = (F.col("type") == "credit") & (F.col("status") != "failed")
     debit = (F.col("type") == "debit") & F.col("status").isin("commit", "ok")
     return records.agg(

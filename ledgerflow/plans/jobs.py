@@ -75,10 +75,10 @@ def position_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.position_journal(i.effects, i.resets)
 
 
-def position_change_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_change_search(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     from ledgerflow.functions.paging import number_rows
     i = Inputs(spark, data_dir)
-    j = positions.position_journal(i.effects, i.resets)
+    j = positions.search_journal(positions.position_journal(i.effects, i.resets), **filters)
     out = number_rows(j, [F.col("created_at").desc(), F.col("topic").desc(), F.col("kafka_partition").desc(),
                           F.col("kafka_offset").desc()], total="total")
     return out.select("row_no", "topic", "kafka_partition", "kafka_offset", "transfer_id", "dfsp_id",
@@ -115,10 +115,10 @@ def match_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.match_legs(Inputs(spark, data_dir).legs, P.match_day)
 
 
-def search_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_legs(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     from ledgerflow.functions.paging import number_rows
     i = Inputs(spark, data_dir)
-    joined = reconciliation.search_legs(i.legs, i.transfers)
+    joined = reconciliation.search_legs(i.legs, i.transfers, **filters)
     out = number_rows(joined, [F.col("created_at").desc(), F.col("topic").desc(), F.col("kafka_partition").desc(),
                                F.col("kafka_offset").desc(), F.col("transfer_type").desc()], total="total")
     return out.select("row_no", "topic", "kafka_partition", "kafka_offset", "transfer_type", "transfer_id",
@@ -166,8 +166,8 @@ def completed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.completed_records(i.table("settlement_reports"), i.table("ledger_snapshots"))
 
 
-def completed_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settlement.completed_report(completed_records(spark, data_dir))
+def completed_report(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return settlement.completed_report(settlement.search_completed(completed_records(spark, data_dir), **filters))
 
 
 def plan_fund_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +186,8 @@ def movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.movement_summary(plan, settlement.movement_records(plan, i.table("movement_outcomes")))
 
 
-def finalize_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settlement.finalize_report(movement_records(spark, data_dir))
+def finalize_report(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return settlement.finalize_report(settlement.search_movements(movement_records(spark, data_dir), **filters))
 
 
 # Ledger snapshots and deposits
@@ -213,8 +213,8 @@ def validate_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.validate_deposits(i.table("deposit_requests"), i.table("ledger_snapshots"))
 
 
-def deposit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.deposit_report(validate_deposits(spark, data_dir))
+def deposit_report(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return ledger.deposit_report(ledger.search_deposits(validate_deposits(spark, data_dir), **filters))
 
 
 # Transfer reports and the dashboard

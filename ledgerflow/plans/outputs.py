@@ -8,8 +8,6 @@ version) and a marker naming the version is written last.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,22 +104,17 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
                        F.coalesce("legs_matched", F.lit(0).cast("bigint")).alias("legs_matched"),
                        "movements_ok", F.coalesce("movements_failed", F.lit(0).cast("bigint")).alias("movements_failed")))
     if root:
-        version = uuid.uuid4().hex[:12]
-        base = f"{root.rstrip('/')}/v={version}"
-        for name, df in {"settlement_windows": windows, "settlement_completed_records": records,
-                         "settlement_finalize_records": moves, "reconciliation": legs,
-                         "dfsp_positions": i.balances, "settlement_summary": summary}.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        store.write_text(spark, f"{root.rstrip('/')}/{store.MARKER}", f"v={version}")
+        written = store.publish_together(spark, root, {
+            "settlement_windows": windows, "settlement_completed_records": records,
+            "settlement_finalize_records": moves, "reconciliation": legs,
+            "dfsp_positions": i.balances, "settlement_summary": summary})
+        return written["settlement_summary"]
     return summary
 
 
 def settle_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle all windows into a fresh folder of the shared work area; the summary rows."""
-    root = store.new_run_folder(work_dir(spark), "settlement")
-    settle_windows(spark, data_dir, root)
-    version = store.read_text(spark, f"{root}/{store.MARKER}")
-    return spark.read.parquet(f"{root}/{version}/settlement_summary")
+    return settle_windows(spark, data_dir, store.new_run_folder(work_dir(spark), "settlement"))
 
 
 def load_switch_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,21 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={version}").select(*schema.fieldNames())
 
 
+def publish_together(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables as one version, make it the latest, and return the tables as written."""
+    root = root.rstrip("/")
+    folder = uuid.uuid4().hex[:12]
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/v={folder}/{name}")
+    write_text(spark, f"{root}/{MARKER}", folder)
+    return {name: read_together(spark, root, name, df.schema) for name, df in tables.items()}
+
+
+def read_together(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """One table of the latest version that :func:`publish_together` wrote."""
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={latest_version(spark, root)}/{name}")
+
+
 def append_batch(df: DataFrame, root: str, batch_id: int | str, partition_by: list[str] | None = None) -> None:
     """Write one batch of an append-only journal into its own folder (idempotent per batch)."""
     writer = df.write.mode("overwrite")

@@ -76,3 +76,12 @@ def test_odd_tables_partition_law(spark, data_root):
 def _odd(root):
     import os
     return os.path.join(root, "odd") if os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "sf0.001")
+
+
+def test_a_message_is_one_whole_json_object(spark):
+    """Text after the object makes a record unreadable; of a repeated key the last value counts."""
+    values = ['{"id":"a"} x', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '["a"]', '{"id":"a"', "", None,
+              '{"id":"a","id":"b"}', ' {"id":"c"}\n']
+    rows = messages(spark, [record("prepare", v, "2026-03-01 00:00:00", i) for i, v in enumerate(values)])
+    assert {r.kafka_offset: r.transfer_id for r in ingest.message_ingest(rows).collect()} == {7: "b", 8: "c"}
+    assert {r.kafka_offset for r in ingest.message_rejects(rows).collect()} == set(range(7))
