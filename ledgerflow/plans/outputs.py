@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import ingest, reconciliation, reports, settlement
+from ledgerflow.operators import ingest, reports, settlement
 from ledgerflow.plans.base import Inputs
 from ledgerflow.session import work_dir
 from ledgerflow.sources import store
-from ledgerflow.sources.tables import load_switch_tables, read_table
+from ledgerflow.sources.tables import load_switch_tables
 from ledgerflow.streaming.jobs import file_messages
 
 
@@ -54,18 +54,23 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_export(spark: SparkSession, data_dir: str, path: str, fmt: str = "csv") -> str:
-    """Write the export rows with their TOTAL row, and the metric rows beside them."""
-    i = Inputs(spark, data_dir)
-    rows = reports.export_report(i.transfers)
-    metrics = reports.report_metrics(i.transfers)
-    ordered = rows.withColumn("_total_last", F.col("row_no").isNull()).orderBy("_total_last", "row_no").drop("_total_last")
-    writer = ordered.coalesce(1).write.mode("overwrite")
-    (writer.option("header", True).csv(f"{path}/rows") if fmt == "csv" else writer.parquet(f"{path}/rows"))
-    mwriter = metrics.coalesce(1).write.mode("overwrite")
-    (mwriter.option("header", True).csv(f"{path}/metrics") if fmt == "csv" else mwriter.parquet(f"{path}/metrics"))
+    """Write the export rows with their TOTAL row last, and the metric rows beside them.
+
+    Rows are in order within the files and from one file to the next.
+    """
+    transfers = Inputs(spark, data_dir).transfers
+    rows = reports.export_report(transfers).orderBy(F.col("row_no").asc_nulls_last())
+    for name, df in (("rows", rows), ("metrics", reports.report_metrics(transfers))):
+        df.write.format(fmt).options(**({"header": True} if fmt == "csv" else {})).save(f"{path}/{name}")
     return path
 
 
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report files to a fresh folder of the shared work area; the exported rows."""
+    path = write_export(spark, data_dir, store.new_run_folder(work_dir(spark), "export"), "parquet")
+    return spark.read.parquet(f"{path}/rows")
+
+
 def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Settle every closed window and publish the settlement tables as one version.
 

@@ -41,3 +41,16 @@ def test_settled_windows_hold_all_matched_legs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     matched = jobs.reconciliation_legs(spark, folder).where("recon_status = 'MATCHED'").count()
     assert outputs.settle_windows(spark, folder).agg(F.sum("legs_matched")).first()[0] == matched > 0
+
+
+def test_exported_files_hold_all_rows_in_order_and_the_metrics(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    path = outputs.write_export(spark, folder, f"{tmp_path}/export")
+    rows = [r for name in sorted(os.listdir(f"{path}/rows")) if name.endswith(".csv")
+            for r in spark.read.option("header", True).csv(f"{path}/rows/{name}").collect()]
+    transfers = jobs.transfer_lifecycle(spark, folder).count()
+    assert [r.row_no for r in rows] == [*map(str, range(1, transfers + 1)), None]
+    assert rows[-1].transfer_id == "TOTAL"
+    assert spark.read.option("header", True).csv(f"{path}/metrics").count() > 0
+    assert sorted(map(repr, outputs.export_report(spark, folder).collect())) == sorted(
+        map(repr, jobs.export_report(spark, folder).collect()))
