@@ -144,7 +144,7 @@ def _frequencies(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _prefixes(rows: pd.DataFrame) -> pd.DataFrame:
     """The prefixes of one part's documents, rarest shingles first, and all their shingles that others have too."""
-    columns = ["doc_id", "size", "levels", "prefix", "shared"]
+    columns = ["doc_id", "size", "known", "levels", "prefix", "shared"]
     head = rows[rows["bucket"] < 0]
     rows = rows[rows["bucket"] >= 0].sort_values("bucket")
     if not len(rows):
@@ -166,7 +166,7 @@ def _prefixes(rows: pd.DataFrame) -> pd.DataFrame:
         cost = int((count[a:a + room[k]] - 1).sum())
         # One level more each time the candidates double, beyond one for each shingle that is sought.
         levels = min(1 + int(np.log2(max(cost / room[k], 1))), MOST_LEVELS, int(_needed(sizes[k])))
-        out.append((int(ids[k]), int(sizes[k]), levels, value[a:min(a + room[k] + levels - 1, b)].tolist(),
+        out.append((int(ids[k]), int(sizes[k]), int(b - a), levels, value[a:min(a + room[k] + levels - 1, b)].tolist(),
                     np.sort(value[a:b]).tobytes()))
     return pd.DataFrame(out, columns=columns)
 
@@ -210,15 +210,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     frequent = rows.mapInArrow(_bucketed(bits), "part long, bucket long, shingles binary, docs binary").groupBy(
         "bucket").applyInPandas(_frequencies, "part long, bucket long, shingles binary, docs binary, counts binary")
     found = frequent.groupBy("part").applyInPandas(
-        _prefixes, "doc_id long, size long, levels int, prefix array<bigint>, shared binary")
+        _prefixes, "doc_id long, size long, known long, levels int, prefix array<bigint>, shared binary")
     found = found.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     found = stored(found, "prefixes")
 
     # The place of a shingle in the prefix says from which level on it counts.
     start = F.size("prefix") - F.col("levels") + 1
-    meeting = found.select("doc_id", "size", "levels", F.posexplode("prefix").alias("place", "shingle"),
+    meeting = found.select("doc_id", "size", "known", "levels", F.posexplode("prefix").alias("place", "shingle"),
                            start.alias("start")).select(
-        "doc_id", "size", "levels", "shingle", F.greatest(F.lit(1), F.col("place") - F.col("start") + 2).alias("level"))
+        "doc_id", "size", "levels", "shingle", "place", (F.col("known") - F.col("place")).alias("rest"),
+        F.greatest(F.lit(1), F.col("place") - F.col("start") + 2).alias("level"))
     links = None
     groups = None
     for turn in range(PARTNER_ROUNDS + 1):
@@ -234,11 +235,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if turn == PARTNER_ROUNDS:
             mine = grouped.join(partner.select("shingle"), "shingle")
             theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "size", "levels", "level",
-                                                                                "component")])
+                                                                                "place", "rest", "component")])
             level = F.least("levels", "_levels")
+            # All sets have one order, so those before a common shingle share at most the shorter start, and the
+            # others at most the shorter rest. Shingles that no other document has are in neither.
+            most = F.least("place", "_place") + F.least("rest", "_rest")
             pairs = mine.join(theirs, "shingle").where(
                 (F.col("component") < F.col("_component"))
-                & (100 * F.least("size", "_size") >= ALIKE * F.greatest("size", "_size"))
+                & ((100 + ALIKE) * most >= ALIKE * (F.col("size") + F.col("_size")))
                 & (F.greatest("level", "_level") <= level))
             pairs = pairs.groupBy(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).agg(
                 F.count("*").alias("n"), F.min(level).alias("level")).where("n >= level")
