@@ -227,9 +227,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if groups is not None:
             grouped = meeting.join(groups, F.col("doc_id") == F.col("node"), "left").drop("node").withColumn(
                 "component", F.coalesce("component", "doc_id"))
-        # Shingles that only one component has are settled. Each turn deals out other partners.
+        # Shingles that only one component has are settled. The first partners are documents with the fewest shingles
+        # of their own, such as the original of many copies; the next turn deals out others.
+        own = F.lit(0) if turn else F.col("size") - F.col("place") - F.col("rest")
         partner = grouped.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), F.col("shingle") % PARTNERS, "doc_id").alias("order"),
+            F.min(F.struct(own.alias("own"),
+                           F.xxhash64(F.lit(turn), F.col("shingle") % PARTNERS, "doc_id").alias("order"),
                            "component", "doc_id")).alias("partner"),
             F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         if turn == PARTNER_ROUNDS:
