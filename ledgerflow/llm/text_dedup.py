@@ -171,24 +171,27 @@ def _prefixes(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    schema = arrow_schema("a long, b long")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with their number of ``common`` shingles and whether they are ``alike`` enough."""
+    columns = "a long, b long, common long, alike boolean"
+    schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
+            commons, alike = [], []
             for x, y, m, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "m", "n")]):
                 both = np.concatenate([np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= ALIKE * (m + n - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(good, pa.bool_()))
+                commons.append(common)
+                alike.append(100 * common >= ALIKE * (m + n - common))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(commons, pa.int64()),
+                                              pa.array(alike, pa.bool_())], schema=schema)
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shared").alias("x"), F.col("size").alias("m"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shared").alias("y"), F.col("size").alias("n"))
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y", "m", "n").mapInArrow(
-        run, "a long, b long")
+        run, columns)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -222,6 +225,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.greatest(F.lit(1), F.col("place") - F.col("start") + 2).alias("level"))
     links = None
     groups = None
+    pivots = None
     for turn in range(PARTNER_ROUNDS + 1):
         grouped = meeting.withColumn("component", F.col("doc_id"))
         if groups is not None:
@@ -232,17 +236,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         own = F.lit(0) if turn else F.col("size") - F.col("place") - F.col("rest")
         partner = grouped.groupBy("shingle").agg(
             F.min(F.struct(own.alias("own"),
-                           F.xxhash64(F.lit(turn), F.col("shingle") % PARTNERS, "doc_id").alias("order"),
+                           F.xxhash64(F.lit(turn), F.col("shingle") % (PARTNERS if turn else 1), "doc_id").alias("order"),
                            "component", "doc_id")).alias("partner"),
             F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         if turn == PARTNER_ROUNDS:
-            mine = grouped.join(partner.select("shingle"), "shingle")
-            theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "size", "levels", "level",
-                                                                                "place", "rest", "component")])
+            mine = grouped.join(partner.select("shingle"), "shingle").join(pivots, "doc_id", "left").withColumn(
+                "beside", F.col("place") + F.col("rest") - F.col("common"))
+            theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in (
+                "doc_id", "size", "levels", "level", "place", "rest", "component", "pivot", "common", "beside")])
             level = F.least("levels", "_levels")
             # All sets have one order, so those before a common shingle share at most the shorter start, and the
             # others at most the shorter rest. Shingles that no other document has are in neither.
             most = F.least("place", "_place") + F.least("rest", "_rest")
+            # Two documents that were compared with the same pivot share at most what both share with it, and what
+            # both have beside it.
+            most = F.when(F.col("pivot") == F.col("_pivot"), F.least(
+                most, F.least("common", "_common") + F.least("beside", "_beside"))).otherwise(most)
             pairs = mine.join(theirs, "shingle").where(
                 (F.col("component") < F.col("_component"))
                 & ((100 + ALIKE) * most >= ALIKE * (F.col("size") + F.col("_size")))
@@ -254,7 +263,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 F.col("doc_id").alias("a"), F.col("partner.doc_id").alias("b")).agg(F.count("*").alias("n"))
             order = Window.partitionBy("a").orderBy(F.desc("n"), "b")
             pairs = pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= PARTNERS).select("a", "b")
-        new = stored(_verified(pairs, found), "links")
+        compared = stored(_compared(pairs, found), "compared")
+        if pivots is None:
+            pivots = compared.groupBy(F.col("a").alias("doc_id")).agg(
+                F.max(F.struct("common", (-F.col("b")).alias("b"))).alias("best")).select(
+                "doc_id", (-F.col("best.b")).alias("pivot"), "best.common")
+        new = compared.where("alike").select("a", "b")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
             groups = stored(components(links), "groups")
