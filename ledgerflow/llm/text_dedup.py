@@ -172,21 +172,29 @@ def _prefixes(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` with their number of ``common`` shingles and whether they are ``alike`` enough."""
-    columns = "a long, b long, common long, alike boolean"
+    """The pairs ``a``, ``b`` with their number of ``common`` shingles and whether they are ``alike`` enough.
+
+    ``bits`` has the bit ``shingle % 64`` set for every shingle that ``a`` has beside these.
+    """
+    columns = "a long, b long, common long, alike boolean, bits long"
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            commons, alike = [], []
+            commons, alike, bits = [], [], []
             for x, y, m, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "m", "n")]):
-                both = np.concatenate([np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)])
+                x = np.frombuffer(x, np.int64)
+                both = np.concatenate([x, np.frombuffer(y, np.int64)])
                 both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
+                shared = both[1:][both[1:] == both[:-1]]
+                common = len(shared)
+                beside = np.ones(len(x), bool)
+                beside[np.searchsorted(x, shared)] = False
+                bits.append(int(np.bitwise_or.reduce(np.left_shift(np.int64(1), x[beside] & 63))))
                 commons.append(common)
                 alike.append(100 * common >= ALIKE * (m + n - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(commons, pa.int64()),
-                                              pa.array(alike, pa.bool_())], schema=schema)
+                                              pa.array(alike, pa.bool_()), pa.array(bits, pa.int64())], schema=schema)
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shared").alias("x"), F.col("size").alias("m"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shared").alias("y"), F.col("size").alias("n"))
@@ -243,15 +251,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             mine = grouped.join(partner.select("shingle"), "shingle").join(pivots, "doc_id", "left").withColumn(
                 "beside", F.col("place") + F.col("rest") - F.col("common"))
             theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in (
-                "doc_id", "size", "levels", "level", "place", "rest", "component", "pivot", "common", "beside")])
+                "doc_id", "size", "levels", "level", "place", "rest", "component", "pivot", "common", "beside", "bits")])
             level = F.least("levels", "_levels")
             # All sets have one order, so those before a common shingle share at most the shorter start, and the
             # others at most the shorter rest. Shingles that no other document has are in neither.
             most = F.least("place", "_place") + F.least("rest", "_rest")
             # Two documents that were compared with the same pivot share at most what both share with it, and what
-            # both have beside it.
+            # both have beside it. A bit that only one has stands for a shingle or more that the other lacks.
+            both = F.col("bits").bitwiseAND(F.col("_bits"))
+            beside = F.least(*[F.col(n) - F.bit_count(b) + F.bit_count(both)
+                               for n, b in (("beside", "bits"), ("_beside", "_bits"))])
             most = F.when(F.col("pivot") == F.col("_pivot"), F.least(
-                most, F.least("common", "_common") + F.least("beside", "_beside"))).otherwise(most)
+                most, F.least("common", "_common") + beside)).otherwise(most)
             pairs = mine.join(theirs, "shingle").where(
                 (F.col("component") < F.col("_component"))
                 & ((100 + ALIKE) * most >= ALIKE * (F.col("size") + F.col("_size")))
@@ -266,8 +277,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         compared = stored(_compared(pairs, found), "compared")
         if pivots is None:
             pivots = compared.groupBy(F.col("a").alias("doc_id")).agg(
-                F.max(F.struct("common", (-F.col("b")).alias("b"))).alias("best")).select(
-                "doc_id", (-F.col("best.b")).alias("pivot"), "best.common")
+                F.max(F.struct("common", (-F.col("b")).alias("b"), "bits")).alias("best")).select(
+                "doc_id", (-F.col("best.b")).alias("pivot"), "best.common", "best.bits")
         new = compared.where("alike").select("a", "b")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
