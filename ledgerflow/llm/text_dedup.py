@@ -14,7 +14,8 @@ The steps, each of which hands the next a smaller table:
 3. prefixes, from these shingles alone;
 4. links. Documents are first compared with one partner per shingle, so that a
    large group of near copies becomes one component without comparing all its
-   pairs. After that every candidate pair between components is compared.
+   pairs. After that every candidate pair between components is compared, unless
+   what the two share with an earlier partner (their pivot) rules a link out.
 """
 
 from __future__ import annotations
