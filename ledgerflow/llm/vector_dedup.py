@@ -1,16 +1,18 @@
-"""Near-duplicate vectors by sorted projection passes.
-
-Each pass gives every vector a key of random projection signs and sorts by it.
-Vectors are compared with a bounded number of followers in that order, and
-verified pairs of all passes are united.  The number of passes follows from the
-number of vectors, so that a pair at the threshold is found as reliably in a
-large table as in a small one.  Links are then counted inside the united groups.
+"""Near-duplicate vectors by random projection trees.
+
+A tree halves the vectors again and again at the median of a random projection,
+until its leaves are small enough to compare all their pairs.  A halving may part
+two similar vectors, the more often the closer together all vectors of a node
+lie.  This risk is estimated from a sample of the vectors.  Nodes in which it is too
+high are left whole and compared block by block, and trees are added until the
+sampled vectors have been with their neighbours often enough.  Links are then counted inside the united
+groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, log, log2
 
 import numpy as np
 import pandas as pd
@@ -19,20 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import Forest, components, stored
+from ledgerflow.llm.texts import mixed
 from ledgerflow.llm.vectors import packed, unpacked, usable
 
 ALIKE = 0.9
-#: Followers that a vector is compared with, projection signs in a key, and the wanted share of pairs at the threshold.
-WINDOW, SIGNS, RECALL = 64, 48, 0.99
-#: Sorted rows in a task, and vectors of a united group that are compared with others at once.
-RUN, BLOCK = 16384, 1024
-
-
-def passes_needed(count: int, alike: float = ALIKE) -> int:
-    """Passes after which a pair at the threshold has been neighbours with probability ``RECALL``."""
-    signs = max(1.0, log2(max(count, 2) / WINDOW))
-    together = (1 - acos(alike) / pi) ** signs
-    return max(4, ceil(log(1 - RECALL) / log(1 - together)))
+#: The share of pairs at the threshold that the trees should find by estimate. Where crowded and sparse regions meet the
+#: estimate is too high, by up to 0.01 in trials.
+RECALL = 0.999
+#: Trees after which leaves grow instead.
+MOST_TREES = 48
+#: Vectors in a leaf where nothing is crowded, and how many of them a tree is built from.
+LEAF, SAMPLED = 1024, 16
+#: Vectors of a crowded leaf or a united group that are compared with others at once.
+BLOCK = 2048
+#: Rows that a task hands on at once.
+BATCH = 16384
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -40,6 +43,70 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+def grown(points: np.ndarray, seed: int, alike: float, least: float) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """A tree over unit vectors: the projections and cuts of its levels, and for each point its leaf and the
+    probability that a neighbour at the threshold is in it too.  In no split node is the mean of these below ``least``.
+    """
+    width = points.shape[1]
+    depth = max(0, int(log2(max(len(points), 1) / SAMPLED)))
+    axes = np.random.default_rng([seed, width]).standard_normal((width, depth))
+    axes *= np.sqrt(width / (axes * axes).sum(0))
+    node, together, cuts = np.zeros(len(points), np.int64), np.ones(len(points)), []
+    for level, places in enumerate((points @ axes).T):
+        nodes = 1 << level
+        counts = np.bincount(node, minlength=nodes)
+        some = np.maximum(counts, 1)
+        middle = np.minimum(np.cumsum(counts) - counts + counts // 2, len(points) - 1)
+        cut = places[np.lexsort((places, node))][middle]
+        mean = np.bincount(node, places, nodes) / some
+        spread = np.maximum(np.bincount(node, (places - mean[node]) ** 2, nodes) / some, 1e-12)
+        # The cosine of two neighbours as seen from the middle of the node, and how far apart it puts their projections.
+        cosine = np.clip(1 - (1 - alike) / spread, 1e-3, 1 - 1e-9)
+        apart = np.sqrt(spread * (1 / cosine ** 2 - 1))
+        steps = np.abs(places - cut[node]) / apart[node]
+        after = together * (1 - 0.5 * np.exp(-0.717 * steps - 0.416 * steps * steps))  # The tail of a normal distribution.
+        split = (counts > 1) & (np.bincount(node, after, nodes) / some >= least)
+        cuts.append(np.where(split, cut, np.inf))
+        together = np.where(split[node], after, together)
+        node = 2 * node + (places >= cuts[-1][node])
+    return axes, cuts, node, together
+
+
+def forest_of(points: np.ndarray, rows_each: int, alike: float = ALIKE) -> list[tuple]:
+    """Trees that together find the wanted share of pairs: projections, cuts and the number of blocks per leaf.
+
+    Each point stands for ``rows_each`` vectors.  The typical point decides how
+    small leaves may be, and the worst tenth of them when there are enough trees.
+    """
+    usual = float(np.median(grown(points, 0, alike, 0.0)[3]))
+    trees = 1 if usual == 1 else min(MOST_TREES, 1 + ceil(log(1 - RECALL) / log(1 - max(usual, 0.01))))
+    least = 1 - (1 - RECALL) ** (1 / trees)
+    missed, worst, out = np.ones(len(points)), max(1, len(points) // 10), []
+    while np.sort(missed)[-worst:].mean() > 1 - RECALL:
+        axes, cuts, leaf, together = grown(points, len(out), alike, least)
+        missed *= 1 - together
+        blocks = -(-np.bincount(leaf, minlength=1 << len(cuts)) * rows_each // BLOCK)
+        out.append((axes, cuts, np.maximum(blocks, 1)))
+        if len(out) >= trees:
+            least **= 0.9
+    # A tree of one leaf compares all pairs, and needs no other.
+    return [out[-1]] if missed.max() == 0 else out
+
+
+def _unite(forest: Forest, near: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Unite ``left[i]`` with ``right[j]`` wherever ``near[i, j]``."""
+    while True:
+        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if not len(rows):
+            return
+        near, left, right = near[np.ix_(rows, columns)], left[rows], right[columns]
+        for a, b in ((left, right[near.argmax(1)]), (left[near.argmax(0)], right)):
+            for x, y in zip(a.tolist(), b.tolist()):
+                forest.union(x, y)
+        roots = [np.array([forest.find(x) for x in side.tolist()]) for side in (left, right)]
+        near &= roots[0][:, None] != roots[1]
+
+
 def linked_vectors(rows: DataFrame, alike: float = ALIKE) -> DataFrame:
     """Links between vectors whose cosine is ``alike`` or more, per row of ``rows``.
 
@@ -55,10 +122,15 @@ def linked_vectors(rows: DataFrame, alike: float = ALIKE) -> DataFrame:
     distinct = source.where(filled & F.col("vec_id").isNotNull()).groupBy("vector").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct, "vectors")
-    total = distinct.count()
-    passes = passes_needed(total, alike)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows_each = max(1, LEAF // SAMPLED)
+    sample = distinct.where(F.pmod(F.xxhash64("first"), F.lit(rows_each)) == 0).orderBy("first").select("vector").toArrow()
+    sample = sample.column("vector").combine_chunks()
+    sample = sample if isinstance(sample, pa.Array) else pa.concat_arrays(sample.chunks)
+    widths = sample.value_lengths().to_numpy()
+    forests = {w: forest_of(_units(unpacked(packed(sample.filter(pa.array(widths == w))).to_pylist(), kind)), rows_each, alike)
+               for w in np.unique(widths).tolist()}
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = np.array(packed(batch.column("vector")).to_pylist(), object)
             first = batch.column("first").to_numpy()
@@ -66,36 +138,38 @@ def linked_vectors(rows: DataFrame, alike: float = ALIKE) -> DataFrame:
             for w in np.unique(width).tolist():
                 rows = np.flatnonzero(width == w)
                 units = _units(unpacked(data[rows], kind))
-                for n in range(passes):
-                    signs = units @ np.random.default_rng([n, w]).standard_normal((w, SIGNS)) > 0
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), n, np.int32)), pa.array(np.full(len(rows), w, np.int32)),
-                         pa.array(signs @ (1 << np.arange(SIGNS)[::-1])), pa.array(first[rows]),
-                         pa.array(data[rows].tolist(), pa.binary())], names=["pass", "width", "key", "first", "data"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for n, (axes, cuts, blocks) in enumerate(forests.get(w) or [(np.zeros((w, 0)), [], np.ones(1, np.int64))]):
+                    leaf = np.zeros(len(rows), np.int64)
+                    for places, cut in zip((units @ axes).T, cuts):
+                        leaf = 2 * leaf + (places >= cut[leaf])
+                    # A vector meets its own block and all others of its leaf.
+                    count = blocks[leaf]
+                    at = np.repeat(np.arange(len(rows)), count)
+                    other = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+                    own = (mixed(first[rows].astype(np.uint64)) % count.astype(np.uint64)).astype(np.int64)[at]
+                    for a in range(0, len(at), BATCH):
+                        b = slice(a, a + BATCH)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at[b]), w)), pa.array(np.full(len(at[b]), n)), pa.array(leaf[at[b]]),
+                             pa.array(np.minimum(own, other)[b]), pa.array(np.maximum(own, other)[b]), pa.array(own[b]),
+                             pa.array(first[rows][at[b]]), pa.array(data[rows][at[b]].tolist(), pa.binary())],
+                            names=["width", "tree", "leaf", "row", "column", "own", "first", "data"])
+
+    def compare(cell: pa.Table) -> pa.Table:
+        units = _units(unpacked(cell["data"].to_pylist(), kind))
+        ids, own = cell["first"].to_numpy(), cell["own"].to_numpy()
+        row, column = cell["row"][0].as_py(), cell["column"][0].as_py()
+        right = np.flatnonzero(own == column)
         forest = Forest()
-        before: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if before is not None:
-                table = pa.concat_tables([before, table])
-            before = table.slice(max(0, len(table) - WINDOW))
-            group = table["pass"].to_numpy().astype(np.int64) * (1 << 32) + table["width"].to_numpy()
-            bounds = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]]).tolist()
-            ids = table["first"].to_numpy()
-            for a, b in zip(bounds, bounds[1:]):
-                if b - a > 1:
-                    units = _units(unpacked(table["data"].slice(a, b - a).to_pylist(), kind))
-                    for step in range(1, min(WINDOW, b - a - 1) + 1):
-                        near = np.flatnonzero(np.einsum("ij,ij->i", units[step:], units[:-step]) >= alike) + a
-                        for x, y in zip(ids[near].tolist(), ids[near + step].tolist()):
-                            forest.union(x, y)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in forest.links()], names=["a", "b"])
-
-    dealt = distinct.mapInArrow(keys, "pass int, width int, key long, first long, data binary").repartitionByRange(
-        max(1, total * passes // RUN), "pass", "width", "key", "first").sortWithinPartitions("pass", "width", "key", "first")
-    groups = components(dealt.mapInArrow(compare, "a long, b long"))
+        for a in range(0, len(ids), BLOCK):
+            left = np.flatnonzero(own[a:a + BLOCK] == row) + a
+            near = units[left] @ units[right].T >= alike
+            near &= ids[left][:, None] != ids[right]
+            _unite(forest, near, ids[left], ids[right])
+        return pa.table([pa.array(x) for x in forest.links()], names=["a", "b"])
+
+    cells = distinct.mapInArrow(dealt, "width long, tree long, leaf long, row long, column long, own long, first long, data binary")
+    groups = components(cells.groupBy("width", "tree", "leaf", "row", "column").applyInArrow(compare, "a long, b long"))
 
     # Count the links inside each group, block by block.
     members = distinct.join(groups, F.col("first") == F.col("node"))

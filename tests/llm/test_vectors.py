@@ -48,3 +48,24 @@ def test_links_equal_brute_force(table, vectors):
         assert tuple(found[i]) == (i, near[i].sum() - 1, forest.find(i), forest.find(i) == i)
     for i in (900, 901, 902, 903, 950):
         assert tuple(found[i]) == (i, 0, i, True)
+
+
+@pytest.mark.parametrize("cosine", [0.6, 0.75])
+def test_pairs_in_a_dense_region_are_found(spark, monkeypatch, cosine):
+    monkeypatch.setattr(vector_dedup, "LEAF", 128)
+    rng = np.random.default_rng(5)
+    unit = rng.standard_normal((12_000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    unit[:6000] = cosine ** 0.5 * unit[-1] + (1 - cosine) ** 0.5 * unit[:6000]
+    # Partners at a cosine just above the limit, which lie in the dense region too.
+    aside = ((1 - cosine) / 64) ** 0.5 * rng.standard_normal((1000, 64))
+    share = 1 - 0.09 / (1 - cosine)
+    centre = cosine ** 0.5 * unit[-1]
+    unit[1000:2000] = centre + share * (unit[:1000] - centre) + (1 - share ** 2) ** 0.5 * aside
+    unit = unit.astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(unit)], "vec_id long, embedding array<float>")
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    pairs = [(a, b) for a, b in zip(*np.nonzero(unit @ unit.T >= 0.9)) if a < b]
+    found = {r.vec_id: r.component_id for r in vector_dedup.linked_vectors(table).collect()}
+    assert len(pairs) > 500
+    assert sum(found[a] == found[b] for a, b in pairs) >= 0.99 * len(pairs)
