@@ -33,9 +33,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an element of the same name closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: What may stand in the head of a page; anything else ends it.
+METADATA = frozenset("title style script noscript template object base link meta".split())
+#: Elements inside an article that may hold something else.
+CONTAINERS = frozenset("article center details div dl fieldset figure li main ol section table ul".split())
 DROPPED = frozenset("head nav aside footer form dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-#: First or last parts of class names and ids of what does not belong to an article.
+#: First or last parts of class names and ids of what does not belong to an article. Inside articles every part must be one.
 NAMES = frozenset("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie "
                   "cookies consent gdpr notice comment comments disqus replies respond sidebar menu nav navbar navigation "
                   "breadcrumb breadcrumbs footer masthead share sharing social related newsletter subscribe popup modal "
@@ -43,44 +47,64 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising adsense spons
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 
-def _named_away(tag: str, attributes: str) -> bool:
-    """True if the attributes of an element say that it is no part of an article."""
+#: More than any number of elements around an article.
+HIDDEN = 1 << 32
+
+
+def _named_away(tag: str, attributes: str, inside: bool) -> int:
+    """1 if the role or name of an element says that it is no part of an article, ``HIDDEN`` if nobody sees it, else 0."""
+    away = 0
     for name, value in NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", "main"):
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            return HIDDEN
+        if name == "role" and value in ROLES:
+            away = 1
+        elif inside or tag == "article":
+            if name == "class" and tag in CONTAINERS and any(NAMES.issuperset(re.split("[-_]+", x)) for x in value.split()):
+                away = 1
+        elif name in ("class", "id") and tag not in ("html", "body", "main"):
             for word in value.split():
                 parts = re.split("[-_]+", word)
                 if parts[0] in NAMES or parts[-1] in NAMES and parts[0] not in ("has", "with", "no", "without"):
-                    return True
-    return False
+                    away = 1
+    return away
 
 
 def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, bool, set[int]]:
     """The text of a page, whether it marks an article with text, and hashes of the subtrees outside articles.
 
-    Subtrees whose hash is in ``templates`` are deleted.
+    Subtrees whose hash is in ``templates`` are deleted.  Where all articles
+    stand in elements that would be dropped, those in the fewest count.  A form
+    that holds half of the text or more wraps the page and stays.
     """
-    article: list[str] = []
+    articles: dict[int, list[str]] = {}
     rest: list[str] = []
+    forms: list[tuple[int, int]] = []
     hashes: set[int] = set()
-    # Open elements: name, dropped, in an article, hash so far, where its text begins in `rest`.
-    stack: list[list] = [["", False, False, 0, 0]]
+    # Open elements: name, where its text goes if anywhere, in an article, hash so far, where its text begins in `rest`,
+    # and how many elements from here up do not belong to an article.
+    stack: list[list] = [["", rest, False, 0, 0, 0]]
 
     def close() -> None:
-        tag, dropped, inside, value, start = stack.pop()
-        if not (dropped or inside) and tag not in INLINE and len(rest) > start:
+        tag, out, _, value, start, _ = stack.pop()
+        if out is rest and tag not in INLINE and len(rest) > start:
             if value in templates:
                 del rest[start:]
+                while forms and forms[-1][0] >= start:
+                    forms.pop()
             elif any(map(str.strip, rest[start:start + 8])) or any(map(str.strip, rest[start:])):
                 hashes.add(value)
+                if tag == "form":
+                    forms.append((start, len(rest)))
         stack[-1][3] = xxhash.xxh3_64_intdigest(tag, value ^ stack[-1][3] * 3 & 0xFFFFFFFFFFFFFFFF)
 
     def write(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            close()
         top = stack[-1]
-        if not top[1]:
-            (article if top[2] else rest).append(text)
+        if top[1] is not None:
+            top[1].append(text)
             if not top[2]:
                 top[3] = xxhash.xxh3_64_intdigest(text, top[3])
 
@@ -106,19 +130,34 @@ def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) ->
                 if tag not in INLINE:
                     write(" ")
         elif tag not in VOID:
-            if tag in SELF_CLOSING and stack[-1][0] == tag:
+            if tag == "body":
+                while any(x[0] == "head" for x in stack):
+                    close()
+            elif tag in SELF_CLOSING and stack[-1][0] == tag or stack[-1][0] == "head" and tag not in METADATA:
                 close()
-            top = stack[-1]
-            inside = top[2] or tag == "article"
-            dropped = top[1] or tag in DROPPED or tag == "header" and not top[2] or bool(
-                attributes) and _named_away(tag, attributes)
-            stack.append([tag, dropped, inside, 0, len(rest)])
+            _, out, inside, _, _, around = stack[-1]
+            away = _named_away(tag, attributes, inside) if attributes else 0
+            if tag in DROPPED and (inside or tag != "form") or tag == "header" and not inside:
+                away = away or 1
+            if inside:
+                out = None if away else out
+            else:
+                around += away
+                inside = tag == "article"
+                out = None if around >= HIDDEN else articles.setdefault(around, []) if inside else None if around else rest
+            stack.append([tag, out, inside, 0, len(rest), around])
     if at < len(html):
         write(unescape(html[at:]))
     while len(stack) > 1:
         close()
-    text = " ".join("".join(article).split())
-    return (text, True, hashes) if text else (" ".join("".join(rest).split()), False, hashes)
+    for around in sorted(articles):
+        if text := " ".join("".join(articles[around]).split()):
+            return text, True, hashes
+    sizes = [len(x.strip()) for x in rest]
+    for start, end in forms:
+        if 2 * sum(sizes[start:end]) < sum(sizes):
+            rest[start:end] = [""] * (end - start)
+    return " ".join("".join(rest).split()), False, hashes
 
 
 def host_of(url: Column) -> Column:
