@@ -3,8 +3,9 @@
 The sources of a corpus are weighted, and each gets a target number of words.
 Documents are dealt into shards by a hash.  Within a shard the words of a
 source lie in blocks of equal size.  The Sainte-Laguë method hands the shard's
-blocks to the sources by highest quotients, which gives whole quotas.  A seeded
-permutation then picks the blocks of each quota.
+blocks to the sources by highest quotients, which gives whole quotas.  What a
+source gets too much or too little by that is settled in the next shards of the
+same run.  A seeded permutation then picks the blocks of each quota.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from math import gcd
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.texts import map_texts
@@ -23,8 +24,8 @@ from ledgerflow.llm.texts import map_texts
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order, repeating; the mix's share of all words; the most often that a word may be taken.
 WEIGHTS, SHARE, MOST = (3, 1, 2), 1.5, 2
-#: Documents in a shard, on average, and words in a block.
-SHARD_DOCS, BLOCK = 1024, 64
+#: Documents in a shard, on average, most words in a block, and shards in a run.
+SHARD_DOCS, BLOCK, RUN = 1024, 64, 64
 SEED = 17
 
 
@@ -80,23 +81,33 @@ def quotas(votes: np.ndarray, limits: np.ndarray, seats: int) -> np.ndarray:
     return got
 
 
-def _shard_quotas(seed: int, block: int, most: int):
+def _run_quotas(seed: int, block: int, most: int):
     def assign(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("source", na_position="last", ignore_index=True)
-        blocks = -(-cells["words"].to_numpy() // block)
-        votes = cells["votes"].to_numpy(float)
-        seats = quotas(votes, most * blocks, int(round(votes.sum() / block)))
-        whole, chosen = np.divmod(seats, np.maximum(blocks, 1))
-        rng = np.random.default_rng([seed, int(cells["shard"].iloc[0])])
-        factor, shift = [], []
-        for n in np.maximum(blocks, 1).tolist():
-            k = int(rng.integers(1, n + 1))
-            while gcd(k, n) != 1:
-                k = k % n + 1
-            factor.append(k)
-            shift.append(int(rng.integers(0, n)))
-        return cells[["shard", "source"]].assign(blocks=np.maximum(blocks, 1), whole=whole, chosen=chosen,
-                                                 factor=factor, shift=shift)
+        cells = cells.sort_values(["shard", "source"], na_position="last", ignore_index=True)
+        party, names = pd.factorize(cells["source"], use_na_sentinel=False)
+        words = cells["words"].to_numpy()
+        blocks = np.maximum(-(-words // block), 1)
+        worth = np.maximum(words, 1) / blocks
+        # Words owed to each source. A random part of a block to begin with, so that runs do not all round alike.
+        first = np.unique(party, return_index=True)[1]
+        owed = (np.random.default_rng([seed, int(cells["run"].iloc[0])]).random(len(names)) - 0.5) * worth[first]
+        seats, factor, shift = np.zeros(len(cells), np.int64), [], []
+        shard = cells["shard"].to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(cells)]
+        for a, b in zip(bounds, bounds[1:]):
+            due = owed[party[a:b]] + cells["votes"].to_numpy(float)[a:b]
+            votes = np.where(words[a:b] > 0, due / worth[a:b], 0.0)
+            seats[a:b] = quotas(np.maximum(votes, 0), most * blocks[a:b] * (words[a:b] > 0), int(round(votes.sum())))
+            owed[party[a:b]] = due - seats[a:b] * worth[a:b]
+            rng = np.random.default_rng([seed, int(shard[a])])
+            for n in blocks[a:b].tolist():
+                k = int(rng.integers(1, n + 1))
+                while gcd(k, n) != 1:
+                    k = k % n + 1
+                factor.append(k)
+                shift.append(int(rng.integers(0, n)))
+        whole, chosen = np.divmod(seats, blocks)
+        return cells[["shard", "source", "words"]].assign(blocks=blocks, whole=whole, chosen=chosen, factor=factor, shift=shift)
     return assign
 
 
@@ -118,21 +129,28 @@ def plan_mix(docs: DataFrame, carried: tuple[str, ...] = (), seed: int = SEED) -
     targets = source_targets(cells.select("source", F.col("words").alias("size"))).withColumnRenamed("source", "_of")
     cells = cells.join(targets, F.col("source").eqNullSafe(F.col("_of"))).select(
         "shard", "source", "words", F.coalesce(F.col("target") * F.col("words") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("votes"))
-    chosen = cells.groupBy("shard").applyInPandas(
-        _shard_quotas(seed, BLOCK, MOST),
-        "shard long, source string, blocks long, whole long, chosen long, factor long, shift long")
+    chosen = cells.withColumn("run", F.floor(F.col("shard") / RUN)).groupBy("run").applyInPandas(
+        _run_quotas(seed, BLOCK, MOST),
+        "shard long, source string, words long, blocks long, whole long, chosen long, factor long, shift long")
     chosen = chosen.join(targets, F.col("source").eqNullSafe(F.col("_of")))
     order = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     placed = rows.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     placed = placed.withColumn("start", F.col("end") - F.col("size"))
     picked = chosen.withColumnsRenamed({"shard": "_shard", "source": "_source"})
     found = placed.join(picked, (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source")))
-    last = F.greatest(F.floor((F.col("end") - 1) / BLOCK), F.floor(F.col("start") / BLOCK)).cast("long")
-    blocks = F.filter(F.sequence(F.floor(F.col("start") / BLOCK).cast("long"), last),
+    # Block i begins at the word i * words / blocks, rounded down.
+    found = found.withColumn("words", F.greatest("words", F.lit(1)))
+    found = found.withColumn("low", F.expr("((start + 1) * blocks - 1) div words")).withColumn(
+        "high", F.greatest("low", F.expr("(end * blocks - 1) div words")))
+
+    def begin(i: Column) -> Column:
+        return F.floor(i * F.col("words") / F.col("blocks")).cast("long")
+
+    blocks = F.filter(F.sequence("low", "high"),
                       lambda i: (i * F.col("factor") + F.col("shift")) % F.col("blocks") < F.col("chosen"))
     parts = F.transform(blocks, lambda i: F.struct(
-        (F.greatest(i * BLOCK, F.col("start")) - F.col("start")).alias("first"),
-        (F.least((i + 1) * BLOCK, F.col("end")) - F.col("start")).alias("stop")))
+        (F.greatest(begin(i), F.col("start")) - F.col("start")).alias("first"),
+        (F.least(begin(i + 1), F.col("end")) - F.col("start")).alias("stop")))
     found = found.withColumn("parts", F.when(F.col("size") > 0, parts).otherwise(F.slice(parts, 1, 0)))
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["first"])
     return found.select("doc_id", "size", "source_size", "target",
