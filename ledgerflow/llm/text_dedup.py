@@ -294,6 +294,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group of linked documents only the one with the smallest id."""
-    kept = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """The documents without near copies: of each group of linked documents only the one with the smallest id.
+
+    Rows are told apart by a key of their own, so rows without an id take part
+    too; they stay where no linked row has an id.  Of rows that repeat an id and
+    its text one stays.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    groups = similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    ids = keyed.select("_row", F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    # Texts without words are linked with nothing, so only repeated rows are one group.
+    words = F.col("n_shingles") > 0
+    group = F.struct(words.alias("words"), F.when(words, F.col("component_id")).otherwise(F.coalesce("id", "_row")).alias("of"),
+                     (~words & F.col("id").isNull()).alias("unnamed"), F.when(~words, F.col("hash")).alias("hash"))
+    kept = groups.join(ids, "_row").groupBy(group.alias("group")).agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*[keyed[c] for c in docs.columns])
