@@ -4,7 +4,8 @@ Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal numbers.  In addition a window slides over every long string of
 key characters.  Its Shannon entropy follows from character counts that change
 by one in and one out per step, and each character class has its own threshold.
-Strings on the allow-list and strings that a pattern has found are left out.
+Strings on the allow-list are left out, and so is the part of a string that a
+pattern has found.
 """
 
 from __future__ import annotations
@@ -29,13 +30,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Least entropy in bits of a window, by the characters in it. Windows without both digits and letters never count.
-THRESHOLDS = {"hex": 3.0, "one_case": 3.5, "mixed": 3.7}
-#: Public identifiers and placeholders that look random.
+#: Least entropy in bits of a window, by the characters in it. Windows with fewer than two digits are "letters", and count
+#: only with so many letters of either case, which names in mixed case seldom have.
+THRESHOLDS = {"hex": 3.0, "one_case": 3.5, "mixed": 3.7, "letters": 3.8}
+LEAST_OF_CASE = 6
+#: Public identifiers that look random, and path segments that name a placeholder. What is around them is scanned.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|sha(?:256|384|512)-[A-Za-z0-9+/]+={0,2}"
-    r"|.*(?:example|placeholder|changeme|0123456789|abcdefgh).*", re.IGNORECASE)
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|sha(?:256-[A-Za-z0-9+/]{43}|384-[A-Za-z0-9+/]{64}|512-[A-Za-z0-9+/]{86})={0,2}"
+    r"|(?<![^/=])[A-Za-z]?[a-z_-]*(?:xample|laceholder|hangeme)[a-z_-]*(?![^/=])")
+#: Random-looking spans with one of these are placeholders themselves.
+PLACEHOLDER = re.compile("example|placeholder|changeme|0123456789|abcdefgh", re.IGNORECASE)
 
 _COUNT_BITS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -66,9 +71,9 @@ def random_windows(text: str) -> list[tuple[int, int]]:
             lower += step * ("a" <= c <= "z")
             upper += step * ("A" <= c <= "Z")
             beyond_hex += step * (c not in "0123456789abcdefABCDEF")
-        if i < WINDOW - 1 or digits < 2 or not lower + upper:
+        if i < WINDOW - 1 or not lower + upper or digits < 2 and (lower < LEAST_OF_CASE or upper < LEAST_OF_CASE):
             continue
-        kind = "hex" if not beyond_hex else "mixed" if lower and upper else "one_case"
+        kind = "letters" if digits < 2 else "hex" if not beyond_hex else "mixed" if lower and upper else "one_case"
         if log2(WINDOW) - bits / WINDOW >= THRESHOLDS[kind]:
             start = i + 1 - WINDOW
             if spans and start <= spans[-1][1]:
@@ -78,19 +83,30 @@ def random_windows(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in spans]
 
 
+def _uncovered(start: int, end: int, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a span outside the ``covered`` ones, which are in order."""
+    parts = []
+    for a, b in covered:
+        if a < end and start < b:
+            if start < a:
+                parts.append((start, a))
+            start = max(start, b)
+    return [*parts, (start, end)] if start < end else parts
+
+
 def secret_spans_of(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text by start, then by kind in the order of :data:`KINDS`."""
     if not text:
         return []
     found = pattern_spans(text)
-    covered = [(a, b) for _, a, b in found]
+    covered = sorted((a, b) for _, a, b in found)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]):
-            continue
-        for a, b in random_windows(m[0]):
-            a, b = a + m.start(), b + m.start()
-            if not any(x < b and a < y for x, y in covered):
-                found.append(("entropy", a, b))
+        allowed = [x.span() for x in ALLOWED.finditer(m[0])]
+        for first, last in _uncovered(0, len(m[0]), allowed):
+            for a, b in random_windows(m[0][first:last]):
+                a, b = a + first + m.start(), b + first + m.start()
+                if not PLACEHOLDER.search(text, a, b):
+                    found += [("entropy", x, y) for x, y in _uncovered(a, b, covered) if any(map(str.isalnum, text[x:y]))]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
