@@ -21,11 +21,12 @@ _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows whose texts hold at most ``limit`` bytes, one row at least."""
+    """The batches cut into runs of rows whose texts or lists hold at most ``limit`` bytes or items, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(byte_lengths(batch.column(column)))
+        values = batch.column(column)
+        ends = np.cumsum(list_lengths(values) if pa.types.is_list(values.type) else byte_lengths(values))
         start = 0
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
@@ -39,6 +40,11 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """Number of items of each list; null counts as empty."""
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array of UTF-8 bytes, and the n + 1 offsets of the texts in it."""
     lengths = byte_lengths(texts)
