@@ -141,7 +141,7 @@ def encode_texts(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFram
             parts, ends = [], [0]
             for text in batch.column("text").to_pylist():
                 units = _UNITS.split(text or "")
-                for unit in set(units) - known.keys():
+                for unit in [u for u in set(units) if u not in known]:
                     known[unit] = b"".join([piece_tokens(p) for p in vocabulary.split.findall(unit)])
                 parts.append(b"".join([known[u] for u in units]))
                 ends.append(ends[-1] + len(parts[-1]) // 4)
