@@ -88,8 +88,11 @@ def _scan(effects: DataFrame, reset_times: DataFrame, bucket_seconds: int):
 
 
 def position_journal(effects: DataFrame, reset_times: DataFrame,
-                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """One row per effect with the payer's committed position before and after it."""
+                     bucket_seconds: int = BUCKET_SECONDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per effect with the payer's committed position before and after it.
+
+    ``keep`` names more columns of the effects, or ``_epoch``, that stay.
+    """
     local, carried = _scan(effects, reset_times, bucket_seconds)
     part = KEY + ["_epoch", "_bucket"]
     joined = local.join(carried.select(*part, "_carry_c"), part)
@@ -101,7 +104,29 @@ def position_journal(effects: DataFrame, reset_times: DataFrame,
         F.col("amount").cast("decimal(18,4)").alias("amount"),
         F.when(moves, before).otherwise(zero).alias("position_before"),
         F.when(moves, (before + F.col("amount")).cast("decimal(28,4)")).otherwise(zero).alias("position_after"),
-        seconds(F.col("event_ts")).alias("created_at"))
+        seconds(F.col("event_ts")).alias("created_at"), *keep)
+
+
+def period_balances(effects: DataFrame, reset_times: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Closing balances of every payer and currency for each period between two resets.
+
+    ``_epoch`` is the period's start (-1 before the first reset), ``_closed``
+    says that a reset ended it, and ``_creates`` that the payer reserved or
+    committed something in it.
+    """
+    _, carried = _scan(effects, reset_times, bucket_seconds)
+    final = carried.groupBy(*KEY, "_epoch", "_closed").agg(
+        F.sum("_T").alias("_S"), F.min("_reach").alias("_low"), F.sum("_C").alias("_P"), F.max("_creates").alias("_creates"))
+    return final.select(*KEY, "_epoch", "_closed", "_creates", F.col("_P").cast("decimal(28,4)").alias("current_position"),
+                        (F.col("_S") - F.least(F.lit(0), F.col("_low"))).cast("decimal(28,4)").alias("reserved_amount"))
+
+
+def balances_from_periods(periods: DataFrame) -> DataFrame:
+    """The balances of :func:`position_balances` from those of :func:`period_balances`."""
+    zero = F.lit(0).cast("decimal(28,4)")
+    now = lambda name: F.coalesce(F.sum(F.when(~F.col("_closed"), F.col(name))), zero).cast("decimal(28,4)").alias(name)
+    return (periods.groupBy(*KEY).agg(now("current_position"), now("reserved_amount"), F.max("_creates").alias("_creates"))
+            .filter("_creates").drop("_creates"))
 
 
 def position_balances(effects: DataFrame, reset_times: DataFrame,

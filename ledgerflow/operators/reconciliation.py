@@ -46,7 +46,11 @@ def new_legs(steps: DataFrame) -> DataFrame:
 
 def reconciliation_legs(steps: DataFrame, matches: DataFrame) -> DataFrame:
     """All legs with the status and settlement id they carry after every match event."""
-    legs = new_legs(steps)
+    return matched_legs(new_legs(steps), matches)
+
+
+def matched_legs(legs: DataFrame, matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The legs of :func:`new_legs` after every match event; ``keep`` names more of their columns that stay."""
     found = asof_lookup(legs, "event_ts", matches.withColumnRenamed("event_ts", "match_ts"),
                         "match_ts", ["settlement_id"], forward="_match", tie_breaker=["settlement_id"])
     matched = F.col("_match").isNotNull()
@@ -54,7 +58,7 @@ def reconciliation_legs(steps: DataFrame, matches: DataFrame) -> DataFrame:
         *ingest.RECORD_KEY, "transfer_type", "transfer_id", "dfsp_id", "amount", "currency",
         F.when(matched, "MATCHED").otherwise("PENDING").alias("recon_status"),
         F.col("_match.settlement_id").alias("settlement_id"),
-        "settlement_date", "created_at")
+        "settlement_date", "created_at", *keep)
 
 
 def match_legs(legs: DataFrame, on_date) -> DataFrame:

@@ -60,6 +60,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     return read_text(spark, f"{root.rstrip('/')}/{MARKER}")
 
