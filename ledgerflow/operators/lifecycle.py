@@ -138,6 +138,58 @@ def transfer_lifecycle(events: DataFrame) -> DataFrame:
     return transfers_from_steps(transfer_steps(events))
 
 
+def continue_transfers(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Carry stored transfers on with later events; older events need not be known.
+
+    ``stored`` has the columns of the transfers table.  Each event applies after
+    the stored state, even if its own time is older, and by the rules of
+    :func:`transfer_lifecycle`.  A stored transfer with later events is spelled
+    out as the few events that lead to its state, which are then replayed
+    together with the new ones; all others pass unchanged.  Returns the
+    transfers table without ``updated_at``, and ``stored``, which is true for
+    transfers that the stored table held.
+    """
+    events = ingest.lifecycle_events(events).select(*STEP_INPUT)
+    touched = events.select("transfer_id").distinct()
+    values = ["payer_fsp", "payee_fsp", "amount", "currency", "ilp_packet", "transaction_id", "quote_id"]
+    status, text = F.col("status"), lambda name: F.col(name).cast("string")
+
+    always = F.lit(True)
+
+    def event(kind: str, when: F.Column = always, **fields) -> F.Column:
+        given = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema if f.name in STEP_INPUT[6:]}
+        given |= {name: column.alias(name) for name, column in fields.items()}
+        return F.when(when, F.struct(F.lit(kind).alias("event_kind"), *given.values()))
+
+    reject = {name: F.col(name) for name in ("error_code", "error_message")}
+    fulfil = {"fulfilment": F.col("fulfilment"), "completed_timestamp": text("completed_at")}
+    rejected = F.col("error_code").isNotNull() | F.col("error_message").isNotNull()
+    fulfilled = F.col("fulfilment").isNotNull() | F.col("completed_at").isNotNull()
+    pending = status.isin("RECEIVED", "RESERVED", "TIMEOUT")
+    # The event that gives the status comes last; a prepare without values only takes the status back.
+    past = F.array_compact(F.array(
+        event("prepare", condition=F.col("condition_value"), expiration=text("expiration"), **{n: F.col(n) for n in values}),
+        event("fulfil", fulfilled & (status == "FAILED"), **fulfil),
+        event("reject", rejected | (status == "FAILED"), **reject),
+        event("fulfil", (fulfilled & pending) | (status == "COMMITTED"), **fulfil),
+        event("prepare", pending), event("position", status == "RESERVED"), event("timeout", status == "TIMEOUT")))
+    # Before all messages, a second apart.
+    start = F.timestamp_seconds(F.lit(-2_000_000_000))
+    spelled = (stored.join(touched, "transfer_id", "left_semi").select("transfer_id", F.posexplode(past).alias("_i", "_e"))
+               .select(F.lit("").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("_i").cast("long").alias("kafka_offset"),
+                       F.timestamp_seconds(F.unix_seconds(start) + F.col("_i")).alias("event_ts"), "transfer_id", "_e.*"))
+    columns = [c for c in TRANSFER_COLUMNS if c != "updated_at"]
+    replayed = transfer_lifecycle(spelled.select(*STEP_INPUT).unionByName(events)).select(*columns)
+    held = stored.select("transfer_id", F.col("created_at").alias("_created"), F.lit(True).alias("stored"))
+    old = F.col("completed_at") < F.timestamp_seconds(F.unix_seconds(start) + 60)
+    replayed = replayed.join(held, "transfer_id", "left").select(
+        *[F.when(F.col("stored"), F.col("_created")).otherwise(F.col(c)).alias(c) if c == "created_at"
+          # A stored completion without a time got that of its spelled-out event.
+          else F.when(~old, F.col(c)).alias(c) if c == "completed_at" else c for c in columns],
+        F.coalesce("stored", F.lit(False)).alias("stored"))
+    return stored.join(touched, "transfer_id", "left_anti").select(*columns, F.lit(True).alias("stored")).unionByName(replayed)
+
+
 def strict_transfer_lifecycle(events: DataFrame) -> DataFrame:
     """One row per transfer having a prepare, with final terminal statuses.
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import ingest, lifecycle, positions, reconciliation
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources import store
+from ledgerflow.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,12 @@ class Inputs:
 
     @property
     def transfers(self) -> DataFrame:
-        return self._memo("_transfers", lambda: lifecycle.transfers_from_steps(self.steps))
+        """The stored transfers table where the folder holds one, else the messages' replay."""
+        def build():
+            if store.exists(self.spark, table_path(self.data_dir, "transfers")):
+                return self.table("transfers")
+            return lifecycle.transfers_from_steps(self.steps)
+        return self._memo("_transfers", build)
 
     @property
     def resets(self) -> DataFrame:

@@ -93,6 +93,11 @@ class PartedTables:
             held.pop(part, None)
         held.update({part: [folder] for part, folder in written.items()})
 
+    def compact(self, name: str, parts) -> None:
+        """Put each of the given parts, to which many updates added rows, into one folder."""
+        for part in parts:
+            self.rewrite(name, self.read(name, [part]).withColumn("part", F.lit(part)), [part])
+
     @staticmethod
     def _parts(rows: DataFrame, part: Column) -> list:
         return [r[0] for r in rows.select(part).distinct().collect()]

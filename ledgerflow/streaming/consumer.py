@@ -69,8 +69,9 @@ def _touched_steps(tables: PartedTables, events: DataFrame, buckets: int) -> Dat
     """The replayed steps of every transfer with a lifecycle event in the batch, from all its events so far."""
     part = bucket("transfer_id", buckets)
     found = ingest.lifecycle_events(events).select("transfer_id", F.to_date("event_ts").alias("day")).distinct()
-    touched = tables.add("transfer_days", found.withColumn("part", part)).select("transfer_id").distinct()
-    held = tables.read("transfer_days", _values(touched.select(part.alias("part")), "part"), found.schema)
+    tables.upsert("transfer_days", found, found.columns, part)
+    touched = found.select("transfer_id").distinct()
+    held = tables.read("transfer_days", _values(touched.select(part.alias("part")), "part"))
     days = _values(held.join(touched, "transfer_id", "left_semi"), "day")
     history = tables.read("events", days).join(touched, "transfer_id", "left_semi")
     return lifecycle.transfer_steps(history).checkpoint()
@@ -83,7 +84,7 @@ def _update_periods(tables: PartedTables, steps: DataFrame, events: DataFrame, w
     before = tables.read("closes", schema=closes.schema)
     tables.add("closes", closes.withColumn("part", F.lit(0)))
     after = tables.read("closes")
-    old_resets, resets = (positions.resets(c, window_events) for c in (before, after))
+    old_resets, resets = (positions.resets(c, window_events).coalesce(1).checkpoint() for c in (before, after))
     # A close changes the period that it ends and the one that it starts.
     times = steps.select("event_ts").union(closes.select(F.explode(F.array(
         F.col("event_ts"), F.col("event_ts") - F.expr("INTERVAL 1 MICROSECOND"))))).distinct()
@@ -103,7 +104,7 @@ def _update_periods(tables: PartedTables, steps: DataFrame, events: DataFrame, w
     legs = reconciliation.new_legs(steps)
     kept = tables.read("reconciliation", old, legs.schema).join(touched, "transfer_id", "left_anti")
     legs = positions.with_epochs(legs.unionByName(kept.select(*legs.columns)), resets).withColumnRenamed("_epoch", "part")
-    matches = reconciliation.match_events(after, window_events, settlement_reports)
+    matches = reconciliation.match_events(after, window_events, settlement_reports).coalesce(1).checkpoint()
     tables.rewrite("reconciliation", reconciliation.matched_legs(legs, matches, keep=("event_ts", "part")), {*old, *new})
 
     windows = settlement.window_states(window_events, after)
@@ -111,13 +112,13 @@ def _update_periods(tables: PartedTables, steps: DataFrame, events: DataFrame, w
 
 
 def run_consumer(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str, window_events: DataFrame,
-                 settlement_reports: DataFrame, available_now: bool = True):
+                 settlement_reports: DataFrame, buckets: int = BUCKETS, available_now: bool = True):
     """Consume a stream of broker records into the tables under ``root``.
 
     The stream keeps its progress in ``checkpoint``, which belongs to ``root``.
     """
     return run_batches(messages, lambda records, batch: apply_messages(
-        spark, records, root, window_events, settlement_reports, batch), checkpoint, available_now)
+        spark, records, root, window_events, settlement_reports, batch, buckets), checkpoint, available_now)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:

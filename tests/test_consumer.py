@@ -49,6 +49,16 @@ def test_small_update_leaves_other_buckets_alone(spark):
         (str(i), int(i == 7)) for i in range(1000)} | {("new", 1)}
 
 
+def test_compact_keeps_rows(spark):
+    tables = PartedTables(spark, _folder(spark, "days"))
+    for i in range(3):
+        tables.add("log", spark.createDataFrame([(i, "2026-03-01"), (i, f"2026-03-0{i + 2}")], "n int, part string"))
+    assert len(tables.folders("log", ["2026-03-01"])) == 3
+    tables.compact("log", ["2026-03-01"])
+    assert len(tables.folders("log", ["2026-03-01"])) == 1
+    assert sorted(r.n for r in tables.read("log").collect()) == [0, 0, 1, 1, 2, 2]
+
+
 @pytest.fixture(scope="module")
 def stream(spark):
     """Transfers over five days with late prepares and closes, repeats and unreadable records, in order of arrival."""
@@ -88,7 +98,7 @@ def test_every_table_equals_its_batch_query(spark, stream, references):
     # The last part repeats some records of the first one; the stream stops after every part.
     for part in (stream[:third], stream[third:2 * third], stream[2 * third:] + stream[:10]):
         messages(spark, part).coalesce(1).write.mode("append").parquet(source)
-        consumer.run_consumer(spark, file_messages(spark, source, 1), root, checkpoint, *references)
+        consumer.run_consumer(spark, file_messages(spark, source, 1), root, checkpoint, *references, buckets=4)
     window_events, reports = references
     decoded = ingest.decode(messages(spark, stream)).filter("_readable").cache()
     closes = ingest.distinct_records(ingest.close_events(decoded))
