@@ -275,8 +275,8 @@ def filter_caption(**filters) -> str:
 def report_metrics(transfers: DataFrame, **filters) -> DataFrame:
     """Metric, value and note rows for a report's summary sheet.
 
-    Six counts, the committed amount to 2 dp, the mean completion time to
-    1 dp (N/A without completions), success and failure percentages to 1 dp
+    Six counts, the committed amount to 2 dp, the mean completion time of
+    committed transfers to 1 dp (N/A without any), success and failure percentages to 1 dp
     and a caption of the filters.
     """
     t = transfers.filter(transfer_filter(**filters))
@@ -285,7 +285,7 @@ def report_metrics(transfers: DataFrame, **filters) -> DataFrame:
               F.count_if(st == "FAILED").alias("failed"), F.count_if(st == "TIMEOUT").alias("timeout"),
               F.count_if(st == "RECEIVED").alias("prepared"), F.count_if(st == "RESERVED").alias("reserved"),
               F.sum(F.when(st == "COMMITTED", F.col("amount"))).alias("amount"),
-              F.avg(F.when(F.col("completed_at").isNotNull(), _duration())).alias("avg_sec"))
+              F.avg(F.when((st == "COMMITTED") & F.col("completed_at").isNotNull(), _duration())).alias("avg_sec"))
     pct = lambda c: F.when(F.col("total") == 0, F.lit("0.0")).otherwise(
         F.format_number(F.col(c) / F.col("total") * 100, 1))
     def row(i, metric, value, note):

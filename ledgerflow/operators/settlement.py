@@ -182,10 +182,12 @@ def completed_report(records: DataFrame) -> DataFrame:
 def plan_fund_movements(snapshots: DataFrame) -> DataFrame:
     """The fund movement each participant needs per window: credit, debit, skip or fail.
 
-    Snapshots of hub names and of inactive participants are left out; an
+    A participant's latest snapshot of a window counts.  Snapshots of hub names and of inactive participants are left out; an
     error body (whose activity is unknown) is kept and fails as
     ``position_unavailable``.
     """
+    latest = Window.partitionBy("window_id", "participant").orderBy(F.col("taken_at").desc(), F.col("snapshot_id").desc())
+    snapshots = snapshots.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn")
     pos = ledger.ledger_positions(snapshots)
     keep = ~F.col("participant").isin(*ledger.HUB_NAMES) & F.coalesce(F.col("is_active"), F.lit(True))
     pos = pos.filter(keep)

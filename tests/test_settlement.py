@@ -137,3 +137,21 @@ def test_window_states_fold(spark):
     assert (out[12]["status"], out[12]["opened_at"], out[12]["closed_at"]) == ("OPEN", t(0), None)
     assert (out[13]["status"], out[13]["closed_at"]) == ("CLOSED", t(4))
     assert (out[14]["status"], out[14]["opened_at"]) == ("CLOSED", None)
+
+
+def test_a_single_limit_counts_whatever_its_type(spark):
+    deposit = {"limit": {"type": "DEPOSIT", "value": 5}}
+    cap = {"limit": {"type": "NET_DEBIT_CAP", "value": 0}, "value": "70"}
+    snaps = _snapshots(spark, [(name, {"isActive": 1, "limits": limits}) for name, limits in (
+        ("single", deposit), ("listed", [deposit, cap]), ("other", [deposit]), ("none", []))])
+    assert {r.participant: r.net_debit_cap for r in ledger.ledger_positions(snaps).collect()} == {
+        "single": 5, "listed": 70, "other": 0, "none": 0}
+
+
+def test_fund_movements_follow_the_latest_snapshot(spark):
+    def body(value, active=1):
+        return {"isActive": active, "positions": {"currency": "BDT", "value": value},
+                "accounts": [{"id": 9, "ledgerAccountType": "SETTLEMENT", "currency": "BDT"}]}
+    snaps = _snapshots(spark, [("a", body(5)), ("b", body(3)), ("a", body(-8)), ("b", body(3, active=0))])
+    plan = settlement.plan_fund_movements(snaps).collect()
+    assert [(r.participant, r.outcome, r.amount) for r in plan] == [("a", "debit", 8)]
