@@ -129,6 +129,20 @@ def balances_from_periods(periods: DataFrame) -> DataFrame:
             .filter("_creates").drop("_creates"))
 
 
+def running_balances(effects: DataFrame, reset_times: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The effects with the payer's committed position and floored reserved amount after each of them."""
+    local, carried = _scan(effects, reset_times, bucket_seconds)
+    part = KEY + ["_epoch", "_bucket"]
+    earlier = Window.partitionBy(*KEY, "_epoch").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.withColumn("_low", F.min("_reach").over(earlier))
+    after = F.col("_carry_d") + F.col("_s")
+    lowest = F.least(F.lit(0), F.col("_low"), F.col("_carry_d") + F.col("_m"))
+    return local.join(carried.select(*part, "_carry_d", "_carry_c", "_low"), part).select(
+        *effects.columns, "_epoch",
+        (F.col("_carry_c") + F.col("_c_before") + F.col("_c")).cast("decimal(28,4)").alias("current_position"),
+        (after - lowest).cast("decimal(28,4)").alias("reserved_amount"))
+
+
 def position_balances(effects: DataFrame, reset_times: DataFrame,
                       bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Current committed position and floored reserved amount per payer and currency.
@@ -168,6 +182,22 @@ def limit_history(limit_changes: DataFrame) -> DataFrame:
             .orderBy(F.col("changed_at").desc(), F.col("change_id").desc()))
 
 
+def applied_limits(balances: DataFrame, limit_changes: DataFrame) -> DataFrame:
+    """The limit changes that take effect, by :func:`apply_limits`, with ids and currencies upper-cased."""
+    ch = (limit_changes
+          .filter(F.col("dfsp_id").isNotNull() & F.col("currency").isNotNull() & F.col("value").isNotNull())
+          .select(F.upper("dfsp_id").alias("dfsp_id"), F.upper("currency").alias("currency"),
+                  "op", "value", "changed_at", "change_id"))
+    known = balances.select(F.upper("dfsp_id").alias("dfsp_id"), F.upper("currency").alias("currency")).distinct()
+    ch = ch.join(known.withColumn("_in_balances", F.lit(True)), KEY, "left")
+    ch = ch.withColumn("_first_set", F.min(F.when(F.col("op") == "set", F.struct("changed_at", "change_id"))).over(
+        Window.partitionBy(*KEY)))
+    return ch.filter((F.col("op") == "set")
+                     | ((F.col("op") == "update") & (F.col("value") >= 0)
+                        & (F.coalesce(F.col("_in_balances"), F.lit(False))
+                           | (F.struct("changed_at", "change_id") > F.col("_first_set"))))).drop("_in_balances", "_first_set")
+
+
 def apply_limits(balances: DataFrame, limit_changes: DataFrame) -> DataFrame:
     """Positions with their net debit cap and headroom after all limit changes.
 
@@ -175,26 +205,13 @@ def apply_limits(balances: DataFrame, limit_changes: DataFrame) -> DataFrame:
     an update needs a value >= 0 and a key that exists (in the balances or
     through an earlier set).  Ids and currencies are upper-cased.
     """
-    ch = (limit_changes
-          .filter(F.col("dfsp_id").isNotNull() & F.col("currency").isNotNull() & F.col("value").isNotNull())
-          .select(F.upper("dfsp_id").alias("dfsp_id"), F.upper("currency").alias("currency"),
-                  "op", "value", "changed_at", "change_id"))
     bal = balances.select(F.upper("dfsp_id").alias("dfsp_id"), F.upper("currency").alias("currency"),
                           "current_position", "reserved_amount")
     bal = bal.groupBy(*KEY).agg(F.sum("current_position").alias("current_position"),
                                 F.sum("reserved_amount").alias("reserved_amount"))
-    known = bal.select(*KEY).withColumn("_in_balances", F.lit(True))
-    ch = ch.join(known, KEY, "left")
-    order = Window.partitionBy(*KEY).orderBy("changed_at", "change_id")
-    first_set = F.min(F.when(F.col("op") == "set", F.struct("changed_at", "change_id"))).over(
-        Window.partitionBy(*KEY))
-    ch = ch.withColumn("_first_set", first_set)
-    valid = ((F.col("op") == "set")
-             | ((F.col("op") == "update") & (F.col("value") >= 0)
-                & (F.coalesce(F.col("_in_balances"), F.lit(False))
-                   | (F.struct("changed_at", "change_id") > F.col("_first_set")))))
-    caps = (ch.filter(valid)
-            .withColumn("_rn", F.row_number().over(order.orderBy(F.col("changed_at").desc(), F.col("change_id").desc())))
+    ch = applied_limits(bal, limit_changes)
+    latest = Window.partitionBy(*KEY).orderBy(F.col("changed_at").desc(), F.col("change_id").desc())
+    caps = (ch.withColumn("_rn", F.row_number().over(latest))
             .filter(F.col("_rn") == 1)
             .select(*KEY, F.col("value").alias("net_debit_cap"), (F.col("op") == "set").alias("_creates")))
     created = caps.filter(F.col("_creates")).select(*KEY)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.paging import number_rows, top_k
@@ -259,6 +259,30 @@ def report_summary(transfers: DataFrame, **filters) -> DataFrame:
         F.count_distinct("payee_fsp").cast("bigint").alias("payees"))
 
 
+def corridor_performance(transfers: DataFrame) -> DataFrame:
+    """Outcomes, volume and exact median and 95th percentile of completion time by payer, payee and currency.
+
+    Transfers are counted per duration first, so a corridor with very many of
+    them comes together as one row for each number of seconds.
+    """
+    corridor = ["payer_fsp", "payee_fsp", "currency"]
+    st, counts = F.col("status"), ["total", "committed", "failed", "timeout"]
+    done = (st == "COMMITTED") & F.col("completed_at").isNotNull()
+    rows = transfers.filter(F.col("payer_fsp").isNotNull() & F.col("payee_fsp").isNotNull())
+    rows = rows.groupBy(*corridor, F.when(done, _duration()).alias("_sec")).agg(
+        F.count(F.lit(1)).alias("total"), *[F.count_if(st == name.upper()).alias(name) for name in counts[1:]],
+        F.sum(F.when(st == "COMMITTED", F.col("amount"))).alias("_volume"))
+    timed = F.when(F.col("_sec").isNotNull(), F.col("total"))
+    whole = Window.partitionBy(*corridor)
+    rows = rows.withColumn("_n", F.sum(timed).over(whole)).withColumn(
+        "_upto", F.sum(timed).over(whole.orderBy("_sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    share = lambda percent: F.min(F.when(100 * F.col("_upto") >= percent * F.col("_n"), F.col("_sec"))).cast("bigint")
+    return rows.groupBy(*corridor).agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in counts],
+        F.coalesce(F.sum("_volume"), F.lit(0)).cast("decimal(28,4)").alias("committed_volume"),
+        share(50).alias("median_sec"), share(95).alias("p95_sec"))
+
+
 def filter_caption(**filters) -> str:
     parts = []
     if filters.get("preset"):

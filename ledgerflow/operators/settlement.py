@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.asof import asof_lookup
 from ledgerflow.functions.filters import all_of, equal, holds_text
-from ledgerflow.functions.timefn import seconds
-from ledgerflow.operators import ledger
+from ledgerflow.functions.timefn import parse_iso, seconds
+from ledgerflow.operators import ingest, ledger, lifecycle
 
 
 def _zero():
@@ -54,13 +54,54 @@ def net_positions(transfers: DataFrame, currency: str | None = None, completed_o
     return _net(sides, ["dfsp_id", "currency"])
 
 
+def with_window(rows: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add the window that ``completed_at`` falls in: that of the first close after it."""
+    tagged = asof_lookup(rows, "completed_at", closes.select(F.col("event_ts").alias("close_ts"), "window_id"),
+                         "close_ts", ["window_id"], forward="_close", tie_breaker=["window_id"])
+    return tagged.withColumn("window_id", F.col("_close.window_id")).drop("_close")
+
+
 def net_positions_by_window(transfers: DataFrame, closes: DataFrame) -> DataFrame:
     """Net positions per settlement window: the first close after the completion time."""
-    committed = _committed(transfers)
-    tagged = asof_lookup(committed, "completed_at", closes.select(F.col("event_ts").alias("close_ts"), "window_id"),
-                         "close_ts", ["window_id"], forward="_close", tie_breaker=["window_id"])
-    tagged = tagged.withColumn("window_id", F.col("_close.window_id"))
-    return _net(_sides(tagged, ["window_id"]), ["window_id", "dfsp_id", "currency"])
+    return _net(_sides(with_window(_committed(transfers), closes), ["window_id"]), ["window_id", "dfsp_id", "currency"])
+
+
+def settlement_restatements(events: DataFrame, closes: DataFrame) -> DataFrame:
+    """Settled net positions that messages changed after their window had closed.
+
+    ``events`` are decoded lifecycle records and ``closes`` decoded close
+    records, both with ``received_at``.  The position at close follows from the
+    records received no later than the window's first close; transfers belong to
+    windows by all closes.  Only transfers with a later record can differ, so only
+    they are replayed a second time, once for each window that a fulfil of theirs
+    may have put them in.
+    """
+    key = ["window_id", "dfsp_id", "currency"]
+    events = ingest.lifecycle_events(events).select(*lifecycle.STEP_INPUT, "received_at")
+    known = closes.filter(F.col("window_id").isNotNull()).groupBy("window_id").agg(
+        F.min(F.struct("event_ts", "received_at"))["received_at"].alias("known_at"))
+    closes = ingest.distinct_records(ingest.close_events(closes))
+    now = with_window(_committed(lifecycle.transfer_lifecycle(events)), closes).filter(F.col("window_id").isNotNull())
+
+    fulfils = events.filter(F.col("event_kind") == "fulfil").select(
+        "transfer_id", seconds(F.coalesce(parse_iso(F.col("completed_timestamp")), F.col("event_ts"))).alias("completed_at"))
+    last = events.groupBy("transfer_id").agg(F.max("received_at").alias("last"))
+    late = (with_window(fulfils.distinct(), closes).select("transfer_id", "window_id").distinct().join(known, "window_id")
+            .join(last, "transfer_id").filter(F.col("last") > F.col("known_at")).drop("last"))
+    # A transfer takes part once for each window, under an id of its own.
+    then = events.join(late.withColumnRenamed("window_id", "_window"), "transfer_id").filter("received_at <= known_at")
+    own = F.concat_ws(" ", "_window", "transfer_id")
+    then = lifecycle.transfer_lifecycle(then.withColumn("transfer_id", own))
+    then = with_window(_committed(then), closes).filter(
+        F.col("window_id").cast("string") == F.substring_index("transfer_id", " ", 1))
+    changed = _sides(now.join(late, ["transfer_id", "window_id"], "left_semi"), ["window_id"]).select(
+        *key, (F.col("_recv") - F.col("_sent")).alias("_change")).unionByName(
+        _sides(then, ["window_id"]).select(*key, (F.col("_sent") - F.col("_recv")).alias("_change")))
+    changed = changed.groupBy(*key).agg(F.sum("_change").cast("decimal(28,4)").alias("adjustment")).filter("adjustment <> 0")
+    net = F.coalesce("net_position", _zero())
+    return changed.join(_net(_sides(now, ["window_id"]), key), key, "left").select(
+        *key, (net - F.col("adjustment")).cast("decimal(28,4)").alias("net_at_close"),
+        net.cast("decimal(28,4)").alias("net_now"), "adjustment")
 
 
 def window_states(window_events: DataFrame, closes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import (dimensions, ingest, journals, ledger, lifecycle, logins, positions,
+from ledgerflow.operators import (dimensions, exposure, ingest, journals, ledger, lifecycle, logins, positions,
                                   reconciliation, reports, settlement)
 from ledgerflow.plans.base import MONTH_END, Inputs
 
@@ -100,6 +100,16 @@ def position_overview(spark: SparkSession, data_dir: str) -> DataFrame:
                                        i.table("participants"))
 
 
+def participant_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return exposure.position_history(i.effects, i.resets, P.as_of[:10])
+
+
+def cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return exposure.cap_breaches(i.effects, i.resets, i.table("limit_changes"))
+
+
 # Reconciliation
 
 def reconciliation_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +161,11 @@ def net_positions_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.net_positions_by_window(i.transfers, i.closes)
 
 
+def settlement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return settlement.settlement_restatements(i.decoded_kinds(*ingest.LIFECYCLE_KINDS), i.decoded_kinds("close"))
+
+
 def window_states(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return settlement.window_states(i.table("window_events"), i.closes)
@@ -267,6 +282,10 @@ def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_report(Inputs(spark, data_dir).transfers)
 
 
+def corridor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.corridor_performance(Inputs(spark, data_dir).transfers)
+
+
 def participant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return reports.participant_stats(i.transfers, i.table("participants"))
@@ -304,6 +323,11 @@ def recent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return journals.recent_notifications(notification_log(spark, data_dir))
 
 
+def notification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return journals.notification_gaps(i.steps, i.decoded_kinds("notification"))
+
+
 # Logins
 
 def enrich_logins(spark: SparkSession, data_dir: str) -> DataFrame:
