@@ -204,6 +204,30 @@ def completed_records(settlements: DataFrame, snapshots: DataFrame) -> DataFrame
         F.lit(0).cast("decimal(18,4)").alias("after_position"))
 
 
+def window_netting_check(settlements: DataFrame, snapshots: DataFrame, net_by_window: DataFrame) -> DataFrame:
+    """Per window and currency, the net amounts of its latest settlement report against the computed ones.
+
+    Positive nets are received.  Names and currencies compare without case, and a
+    missing net counts as 0, so windows without a report are checked too.
+    """
+    latest = settlements.groupBy("window_id").agg(F.max(F.struct("created_at", "settlement_id"))["settlement_id"].alias("_last"))
+    last = settlements.join(latest.select(F.col("_last").alias("settlement_id")), "settlement_id", "left_semi")
+    key = ["window_id", "currency", "name"]
+
+    def nets(rows: DataFrame, name: str, amount: str, out: str) -> DataFrame:
+        return rows.filter(F.col("window_id").isNotNull()).groupBy(
+            "window_id", F.upper("currency").alias("currency"), F.upper(name).alias("name")).agg(F.sum(amount).alias(out))
+
+    both = nets(completed_records(last, snapshots), "dfsp_name", "net_amount", "_reported").join(
+        nets(net_by_window, "dfsp_id", "net_position", "_computed"), key, "full").fillna(0, ["_reported", "_computed"])
+    difference = F.abs(F.col("_reported") - F.col("_computed"))
+    received = lambda name: F.sum(F.greatest(F.col(name), F.lit(0))).cast("decimal(28,4)")
+    return both.groupBy("window_id", "currency").agg(
+        F.count_distinct("name").alias("participants"), F.count_if(difference != 0).alias("mismatched"),
+        received("_reported").alias("reported_received"), received("_computed").alias("computed_received"),
+        F.max(difference).cast("decimal(28,4)").alias("largest_difference")).withColumn("consistent", F.col("mismatched") == 0)
+
+
 def search_completed(records: DataFrame, window_id: int | None = None, settlement_id: int | None = None,
                      dfsp_name: str | None = None) -> DataFrame:
     """Completed records of a window, a settlement or participants whose name holds a text."""

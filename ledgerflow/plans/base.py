@@ -18,7 +18,7 @@ class RunParams:
 
     ``period`` bounds the dashboard (timestamps, both ends inclusive),
     ``report_days`` the report filter (whole UTC days), ``as_of`` is the
-    report time, ``statement_day`` the day of participant statements and
+    report time, ``audit_days`` the days of the audit extracts, ``statement_day`` the day of participant statements and
     ``match_day`` the day of the reconciliation matching run.
     """
     period: tuple[str, str] = ("2026-03-01 00:00:00", "2026-03-31 00:00:00")
@@ -26,6 +26,7 @@ class RunParams:
     as_of: str = "2026-03-31 23:59:59"
     statement_day: str = "2026-03-15"
     match_day: str = "2026-03-31"
+    audit_days: tuple[str, str] = ("2026-03-08", "2026-03-21")
     search_text: str = "ab"
     login_user_text: str = "ra"
     login_ip_text: str = ".1"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import (dimensions, exposure, ingest, journals, ledger, lifecycle, logins, positions,
+from ledgerflow.operators import (audit, dimensions, exposure, ingest, journals, ledger, lifecycle, logins, positions,
                                   reconciliation, reports, settlement)
 from ledgerflow.plans.base import MONTH_END, Inputs
 
@@ -166,6 +166,22 @@ def settlement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.settlement_restatements(i.decoded_kinds(*ingest.LIFECYCLE_KINDS), i.decoded_kinds("close"))
 
 
+def settlement_window_netting_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return settlement.window_netting_check(i.table("settlement_reports"), i.table("ledger_snapshots"),
+                                           settlement.net_positions_by_window(i.transfers, i.closes))
+
+
+def audit_records(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    snapshots, outcomes, requests = (i.table(n) for n in ("ledger_snapshots", "movement_outcomes", "deposit_requests"))
+    settlements = i.table("settlement_reports")
+    return audit.search_audit(audit.audit_records(
+        positions.position_journal(i.effects, i.resets), i.legs, settlement.completed_records(settlements, snapshots), settlements,
+        settlement.movement_records(settlement.plan_fund_movements(snapshots), outcomes), outcomes, snapshots,
+        ledger.validate_deposits(requests, snapshots), requests), **filters)
+
+
 def window_states(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return settlement.window_states(i.table("window_events"), i.closes)

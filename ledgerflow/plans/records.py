@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import dimensions, reconciliation
+from ledgerflow.operators import audit, dimensions, reconciliation
 from ledgerflow.plans import jobs
-from ledgerflow.plans.base import Inputs
+from ledgerflow.plans.base import MONTH_END, Inputs
 from ledgerflow.session import work_dir
 from ledgerflow.sources import store
 
@@ -96,3 +96,19 @@ def merge_initiators(spark: SparkSession, data_dir: str, root: str | None = None
     registry, rejects = dimensions.merge_initiators(Inputs(spark, data_dir).table("initiator_changes"))
     return store.publish_together(spark, _folder(spark, root, "initiators"), {
         "initiators": registry, "rejected_changes": rejects})["initiators"]
+
+
+def participant_audit_extract(spark: SparkSession, data_dir: str, root: str | None = None,
+                              days: tuple[str, str] = MONTH_END.audit_days, **filters) -> DataFrame:
+    """Write one extract per participant with everything recorded about it on some days; returns all of them.
+
+    ``filters`` are those of :func:`ledgerflow.operators.audit.search_audit`, and
+    ``totals`` beside the extracts has their row counts and amounts.  The records
+    of a busy participant are spread over several tasks and files.
+    """
+    folder = _folder(spark, root, "audit")
+    rows = jobs.audit_records(spark, data_dir, first_day=days[0], last_day=days[1], **filters).select(*audit.AUDIT_COLUMNS)
+    rows.hint("rebalance", "dfsp_id").write.partitionBy("dfsp_id").parquet(f"{folder}/extracts")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/extracts").select(*audit.AUDIT_COLUMNS)
+    audit.audit_totals(written).write.parquet(f"{folder}/totals")
+    return written
