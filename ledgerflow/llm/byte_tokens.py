@@ -29,7 +29,7 @@ from ledgerflow.llm.texts import kept_in_worker, map_texts, sliced
 #: The split pattern that the public byte-level vocabularies of about 50,000 tokens share.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches of text whose tokens a worker remembers, and the length of a text after which it forgets them.
-KEPT_UNITS, LONG_TEXT = 400_000, 10_000_000
+KEPT_UNITS, LONG_TEXT = 800_000, 10_000_000
 #: Bits in a word of the lower bitmap.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
