@@ -21,12 +21,13 @@ The steps, each of which hands the next a smaller table:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, stored
@@ -42,6 +43,9 @@ MOST_LEVELS = 8
 #: Turns in which documents meet the partners of their shingles, and the most partners of a document in a turn.
 PARTNER_ROUNDS, PARTNERS = 2, 4
 
+#: 64-bit words that summarise the shingles which a document has beside its partner, and those which it lacks.
+SUMMARY = 4
+
 _FOLD = np.arange(256)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _STEP = 0xD6E8FEB86659FD93
@@ -172,30 +176,48 @@ def _prefixes(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns)
 
 
+def _summary(shingles: np.ndarray) -> list[int]:
+    """Whole numbers whose bits tell which of ``64 * SUMMARY`` groups of shingles have a member."""
+    words = np.zeros(SUMMARY, np.int64)
+    np.bitwise_or.at(words, shingles >> 6 & SUMMARY - 1, np.left_shift(np.int64(1), shingles & 63))
+    return words.tolist()
+
+
+def _bits(name: str) -> Column:
+    """Number of groups with a member in the summary ``name``."""
+    return reduce(Column.__add__, [F.bit_count(F.col(name)[i]) for i in range(SUMMARY)])
+
+
+def _bits_of_one(name: str, other: str) -> Column:
+    """Number of groups with a member in the summary ``name`` and none in ``other``."""
+    return reduce(Column.__add__, [F.bit_count(F.col(name)[i].bitwiseAND(F.bitwise_not(F.col(other)[i])))
+                                   for i in range(SUMMARY)])
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` with their number of ``common`` shingles and whether they are ``alike`` enough.
 
-    ``bits`` has the bit ``shingle % 64`` set for every shingle that ``a`` has beside these.
+    ``more`` summarises the shingles that ``a`` has beside these, ``less`` those
+    of the ``pool`` shingles of ``b`` that it lacks.
     """
-    columns = "a long, b long, common long, alike boolean, bits long"
+    columns = "a long, b long, common long, alike boolean, pool long, more array<bigint>, less array<bigint>"
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            commons, alike, bits = [], [], []
-            for x, y, m, n in zip(*[batch.column(c).to_pylist() for c in ("x", "y", "m", "n")]):
-                x = np.frombuffer(x, np.int64)
-                both = np.concatenate([x, np.frombuffer(y, np.int64)])
+            rows = []
+            for a, b, x, y, m, n in zip(*[batch.column(c).to_pylist() for c in ("a", "b", "x", "y", "m", "n")]):
+                x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
+                both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 shared = both[1:][both[1:] == both[:-1]]
+                more, less = np.ones(len(x), bool), np.ones(len(y), bool)
+                more[np.searchsorted(x, shared)] = less[np.searchsorted(y, shared)] = False
                 common = len(shared)
-                beside = np.ones(len(x), bool)
-                beside[np.searchsorted(x, shared)] = False
-                bits.append(int(np.bitwise_or.reduce(np.left_shift(np.int64(1), x[beside] & 63))))
-                commons.append(common)
-                alike.append(100 * common >= ALIKE * (m + n - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(commons, pa.int64()),
-                                              pa.array(alike, pa.bool_()), pa.array(bits, pa.int64())], schema=schema)
+                rows.append((a, b, common, 100 * common >= ALIKE * (m + n - common), len(y), _summary(x[more]),
+                             _summary(y[less])))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shared").alias("x"), F.col("size").alias("m"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shared").alias("y"), F.col("size").alias("n"))
@@ -252,18 +274,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             mine = grouped.join(partner.select("shingle"), "shingle").join(pivots, "doc_id", "left").withColumn(
                 "beside", F.col("place") + F.col("rest") - F.col("common"))
             theirs = mine.select("shingle", *[F.col(c).alias(f"_{c}") for c in (
-                "doc_id", "size", "levels", "level", "place", "rest", "component", "pivot", "common", "beside", "bits")])
+                "doc_id", "size", "levels", "level", "place", "rest", "component", "pivot", "common", "beside", "more",
+                "less")])
             level = F.least("levels", "_levels")
             # All sets have one order, so those before a common shingle share at most the shorter start, and the
             # others at most the shorter rest. Shingles that no other document has are in neither.
             most = F.least("place", "_place") + F.least("rest", "_rest")
-            # Two documents that were compared with the same pivot share at most what both share with it, and what
-            # both have beside it. A bit that only one has stands for a shingle or more that the other lacks.
-            both = F.col("bits").bitwiseAND(F.col("_bits"))
-            beside = F.least(*[F.col(n) - F.bit_count(b) + F.bit_count(both)
-                               for n, b in (("beside", "bits"), ("_beside", "_bits"))])
-            most = F.when(F.col("pivot") == F.col("_pivot"), F.least(
-                most, F.least("common", "_common") + beside)).otherwise(most)
+            # Two documents that were compared with the same pivot share at most those of its shingles that neither
+            # lacks, and what both have beside it. A bit that only one has stands for a shingle or more that the
+            # other lacks.
+            mine_only, theirs_only = _bits_of_one("more", "_more"), _bits_of_one("_more", "more")
+            lacked = _bits_of_one("less", "_less") + _bits("_less")
+            within = F.least("common", "_common", F.col("pool") - lacked)
+            beside = F.least(F.col("beside") - mine_only, F.col("_beside") - theirs_only)
+            most = F.when(F.col("pivot") == F.col("_pivot"), F.least(most, within + beside)).otherwise(most)
             pairs = mine.join(theirs, "shingle").where(
                 (F.col("component") < F.col("_component"))
                 & ((100 + ALIKE) * most >= ALIKE * (F.col("size") + F.col("_size")))
@@ -278,8 +302,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         compared = stored(_compared(pairs, found), "compared")
         if pivots is None:
             pivots = compared.groupBy(F.col("a").alias("doc_id")).agg(
-                F.max(F.struct("common", (-F.col("b")).alias("b"), "bits")).alias("best")).select(
-                "doc_id", (-F.col("best.b")).alias("pivot"), "best.common", "best.bits")
+                F.max(F.struct("common", (-F.col("b")).alias("b"), "pool", "more", "less")).alias("best")).select(
+                "doc_id", (-F.col("best.b")).alias("pivot"), "best.common", "best.pool", "best.more", "best.less")
         new = compared.where("alike").select("a", "b")
         links = new if links is None else links.union(new)
         if not new.isEmpty():
