@@ -34,12 +34,12 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: only with so many letters of either case, which names in mixed case seldom have.
 THRESHOLDS = {"hex": 3.0, "one_case": 3.5, "mixed": 3.7, "letters": 3.8}
 LEAST_OF_CASE = 6
-#: Public identifiers that look random, and path segments that name a placeholder. What is around them is scanned.
+#: Public identifiers that look random, and the words and numbers of paths and names. What is around them is scanned.
 ALLOWED = re.compile(
     r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
     r"|sha(?:256-[A-Za-z0-9+/]{43}|384-[A-Za-z0-9+/]{64}|512-[A-Za-z0-9+/]{86})={0,2}"
-    r"|(?<![^/=])[A-Za-z]?[a-z_-]*(?:xample|laceholder|hangeme)[a-z_-]*(?![^/=])")
-#: Random-looking spans with one of these are placeholders themselves.
+    r"|(?<![A-Za-z0-9])(?:[A-Za-z]?[a-z]{2,}|[A-Z]{3,}|[0-9]+)(?![A-Za-z0-9])")
+#: Random-looking spans with one of these inside are placeholders themselves.
 PLACEHOLDER = re.compile("example|placeholder|changeme|0123456789|abcdefgh", re.IGNORECASE)
 
 _COUNT_BITS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
