@@ -1,10 +1,12 @@
 """Main text of web pages, without what a site repeats on many of its pages.
 
 A page is read as nested elements.  Parts that say what they are, such as menus,
-forms or adverts, are dropped.  Of what stands outside a marked article, every
-element subtree gets a hash; Spark counts the pages of each host that hold it,
-and subtrees that recur on many of them are deleted from the host's pages.  The
-text is that of the page's articles, or of all that is left where it marks none.
+forms or adverts, are dropped.  Every element subtree gets a hash; Spark counts
+the pages of each host that hold it, and subtrees that recur on many of them are
+deleted from the host's pages.  Inside a marked article only containers such as
+boxes and lists are deleted, never single paragraphs, and never most of the
+article.  The text is that of the page's articles, or of all that is left where
+it marks none.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import stored
 from ledgerflow.llm.texts import map_texts
 
-#: A subtree is a site's template if so many of the host's pages hold it, and this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: A subtree is a site's template if so many of the host's pages hold it, and this share of them or ``MANY_PAGES``.
+LEAST_PAGES, LEAST_SHARE, MANY_PAGES = 5, 0.1, 1000
 
 TOKEN = re.compile(
     r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
@@ -39,11 +41,16 @@ METADATA = frozenset("title style script noscript template object base link meta
 CONTAINERS = frozenset("article center details div dl fieldset figure li main ol section table ul".split())
 DROPPED = frozenset("head nav aside footer form dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-#: First or last parts of class names and ids of what does not belong to an article. Inside articles every part must be one.
+#: First or last parts of class names and ids of what does not belong to an article. Inside articles the first part must be
+#: one, and the others must be too or tell what kind of box it is.
 NAMES = frozenset("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie "
                   "cookies consent gdpr notice comment comments disqus replies respond sidebar menu nav navbar navigation "
                   "breadcrumb breadcrumbs footer masthead share sharing social related newsletter subscribe popup modal "
                   "pagination pager login".split())
+BOXES = frozenset("area bar block box button buttons container form inner item items link links list post posts section "
+                  "signup slot thread unit widget wrap wrapper".split())
+#: Ids that name reader comments. Other ids of one part may be the anchor of a section.
+COMMENTS = frozenset("comments disqus respond replies".split())
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 
@@ -61,8 +68,11 @@ def _named_away(tag: str, attributes: str, inside: bool) -> int:
         if name == "role" and value in ROLES:
             away = 1
         elif inside or tag == "article":
-            if name == "class" and tag in CONTAINERS and any(NAMES.issuperset(re.split("[-_]+", x)) for x in value.split()):
-                away = 1
+            for word in value.split() if tag in CONTAINERS or tag == "p" and name == "class" else ():
+                first, *others = re.split("[-_]+", word)
+                if first in NAMES and all(x in NAMES or x in BOXES for x in others) and (
+                        name == "class" or others or first in COMMENTS):
+                    away = 1
         elif name in ("class", "id") and tag not in ("html", "body", "main"):
             for word in value.split():
                 parts = re.split("[-_]+", word)
@@ -71,10 +81,11 @@ def _named_away(tag: str, attributes: str, inside: bool) -> int:
     return away
 
 
-def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, bool, set[int]]:
-    """The text of a page, whether it marks an article with text, and hashes of the subtrees outside articles.
+def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int], set[int]]:
+    """The text of a page, and hashes of the subtrees that it comes from and of those around them.
 
-    Subtrees whose hash is in ``templates`` are deleted.  Where all articles
+    Subtrees whose hash is in ``templates`` are deleted, but inside an article
+    only if they hold less than half of its text together.  Where all articles
     stand in elements that would be dropped, those in the fewest count.  A form
     that holds half of the text or more wraps the page and stays.
     """
@@ -82,12 +93,14 @@ def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) ->
     rest: list[str] = []
     forms: list[tuple[int, int]] = []
     hashes: set[int] = set()
-    # Open elements: name, where its text goes if anywhere, in an article, hash so far, where its text begins in `rest`,
+    boxes: set[int] = set()
+    repeated: dict[int, list[tuple[int, int]]] = {}
+    # Open elements: name, where its text goes if anywhere, in an article, hash so far, where its text begins there,
     # and how many elements from here up do not belong to an article.
     stack: list[list] = [["", rest, False, 0, 0, 0]]
 
     def close() -> None:
-        tag, out, _, value, start, _ = stack.pop()
+        tag, out, inside, value, start, around = stack.pop()
         if out is rest and tag not in INLINE and len(rest) > start:
             if value in templates:
                 del rest[start:]
@@ -97,6 +110,10 @@ def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) ->
                 hashes.add(value)
                 if tag == "form":
                     forms.append((start, len(rest)))
+        elif inside and out is not None and tag in CONTAINERS and tag != "article" and any(map(str.strip, out[start:])):
+            boxes.add(value)
+            if value in templates:
+                repeated.setdefault(around, []).append((start, len(out)))
         stack[-1][3] = xxhash.xxh3_64_intdigest(tag, value ^ stack[-1][3] * 3 & 0xFFFFFFFFFFFFFFFF)
 
     def write(text: str) -> None:
@@ -105,8 +122,7 @@ def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) ->
         top = stack[-1]
         if top[1] is not None:
             top[1].append(text)
-            if not top[2]:
-                top[3] = xxhash.xxh3_64_intdigest(text, top[3])
+            top[3] = xxhash.xxh3_64_intdigest(text, top[3])
 
     at = 0
     for match in TOKEN.finditer(html):
@@ -145,19 +161,24 @@ def read_page(html: str, templates: frozenset[int] | set[int] = frozenset()) ->
                 around += away
                 inside = tag == "article"
                 out = None if around >= HIDDEN else articles.setdefault(around, []) if inside else None if around else rest
-            stack.append([tag, out, inside, 0, len(rest), around])
+            stack.append([tag, out, inside, 0, len(out or ()), around])
     if at < len(html):
         write(unescape(html[at:]))
     while len(stack) > 1:
         close()
     for around in sorted(articles):
-        if text := " ".join("".join(articles[around]).split()):
-            return text, True, hashes
+        parts = articles[around]
+        if text := " ".join("".join(parts).split()):
+            left = list(parts)
+            for start, end in repeated.get(around, ()):
+                left[start:end] = [""] * (end - start)
+            shorter = " ".join("".join(left).split())
+            return shorter if 2 * len(shorter) > len(text) else text, boxes, hashes
     sizes = [len(x.strip()) for x in rest]
     for start, end in forms:
         if 2 * sum(sizes[start:end]) < sum(sizes):
             rest[start:end] = [""] * (end - start)
-    return " ".join("".join(rest).split()), False, hashes
+    return " ".join("".join(rest).split()), hashes, boxes
 
 
 def host_of(url: Column) -> Column:
@@ -165,7 +186,8 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE,
+               many_pages: int = MANY_PAGES) -> DataFrame:
     """Main text of every page from its whole markup: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Character references are decoded, white space becomes one space, and blocks
@@ -179,19 +201,20 @@ def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: fl
         def apply(batch: pa.RecordBatch) -> dict:
             found = [read_page(h or "") for h in batch.column("html").to_pylist()]
             return {"page_id": batch.column("page_id"), "host": batch.column("host"),
-                    "marked": [x[1] for x in found],
-                    "parts": pa.array([[h - (1 << 63) for h in x[2]] for x in found], pa.list_(pa.int64()))}
+                    **{name: pa.array([[h - (1 << 63) for h in x[i]] for x in found], pa.list_(pa.int64()))
+                       for i, name in ((1, "parts"), (2, "around"))}}
         return apply
 
     outlines = stored(map_texts(rows.withColumn("host", host_of(F.col("url"))), outline,
-                                "page_id long, host string, marked boolean, parts array<bigint>", "html"), "outlines")
+                                "page_id long, host string, parts array<bigint>, around array<bigint>", "html"), "outlines")
     hosts = outlines.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    parts = outlines.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(
+    parts = outlines.select("host", F.explode(F.array_union("parts", "around")).alias("part")).groupBy("host", "part").agg(
         F.count("*").alias("held")).where(F.col("held") >= least_pages)
-    templates = parts.join(hosts, "host").where(F.col("held") >= least_share * F.col("pages")).select("host", "part")
-    # Marked articles are read without what stands around them, so only other pages need their templates.
-    bare = outlines.where("not marked").select("page_id", "host", F.explode("parts").alias("part"))
-    deleted = stored(bare.join(templates, ["host", "part"]).groupBy(F.col("page_id").alias("_page")).agg(
+    templates = parts.join(hosts, "host").where(
+        F.col("held") >= F.least(least_share * F.col("pages"), F.lit(many_pages))).select("host", "part")
+    # Articles are read without what stands around them, so only what is in them needs to be deleted.
+    read = outlines.select("page_id", "host", F.explode("parts").alias("part"))
+    deleted = stored(read.join(templates, ["host", "part"]).groupBy(F.col("page_id").alias("_page")).agg(
         F.collect_set("part").alias("deleted")), "deleted")
 
     def extract():
