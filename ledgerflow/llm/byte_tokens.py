@@ -1,12 +1,13 @@
 """Byte-level byte-pair encoding of whole texts, and decoding.
 
-A text is cut by the vocabulary's split pattern, and every piece is merged on
-its own.  Where a piece is not a token itself, its bytes form a linked list.
-Positions whose neighbours can merge wait in one bucket per merge rank; a
+A text is cut by the vocabulary's split pattern, and no merge crosses from one
+piece to the next.  Where a piece is not a token itself, its bytes form a linked
+list.  Positions whose neighbours can merge wait in one bucket per merge rank; a
 two-level bitmap tells the lowest rank with a bucket.  A merge changes at most
 two other pairs, so even a piece of many thousand bytes takes little more than
 linear time.  Entries that a merge has outdated stay in their bucket and are
-skipped when their turn comes.
+skipped when their turn comes.  Many pieces share one queue, since the order
+within each stays the same.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from ledgerflow.llm.texts import kept_in_worker, map_texts, sliced
 
 #: The split pattern that the public byte-level vocabularies of about 50,000 tokens share.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Stretches of text whose tokens a worker remembers, and the length of a text after which it forgets them.
-KEPT_UNITS, LONG_TEXT = 800_000, 10_000_000
+#: Stretches of text whose tokens a worker remembers, and the bytes of tokens of one batch after which it forgets them.
+KEPT_UNITS, LONG_TEXT = 800_000, 20_000_000
+#: Bytes of pieces that share a queue, beyond which no further piece joins.
+QUEUE_BYTES = 1 << 18
 #: Bits in a word of the lower bitmap.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
@@ -51,64 +55,72 @@ class ByteVocabulary:
         """From a file with a token in base64 and its number on each line."""
         return cls({base64.b64decode(token): int(number) for token, number in map(bytes.split, data.splitlines())}, pattern)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Tokens of one piece of the split."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        end = list(range(1, size + 1))
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Tokens of each piece of a split, as little-endian 32-bit numbers."""
+        ranks, text = self.ranks.get, b"".join(pieces)
+        size, stops = len(text), list(accumulate(map(len, pieces)))
+        end = list(range(1, size + 2))
+        # The symbol before each; -1 where a piece starts, and behind the last one.
         before = list(range(-1, size))
         # The rank with which the symbol at a position merges into the next one; None where it cannot, or is gone.
-        wanted = [ranks.get(piece[i:i + 2]) for i in range(size)]
-        wanted[-1] = None
+        wanted = [ranks(text[i:i + 2]) for i in range(size)]
+        for stop in stops:
+            before[stop], wanted[stop - 1] = -1, None
+        tokens = [self.ranks[text[i:i + 1]] for i in range(size)]
         # Positions by rank. A bit in ``words`` tells that a rank has a bucket, a bit in ``top`` that a word is not 0.
         buckets: dict[int, list[int]] = {}
         words: dict[int, int] = {}
-        top, fresh = 0, range(size)
-        while True:
-            for at in fresh:
-                rank = wanted[at]
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                else:
-                    buckets[rank] = [at]
-                    word = rank >> WORD_BITS
-                    words[word] = words.get(word, 0) | 1 << (rank & WORD_MASK)
-                    top |= 1 << word
-            if not top:
-                break
+        top = 0
+        for at, rank in enumerate(wanted):
+            if rank is not None:
+                buckets.setdefault(rank, []).append(at)
+        for rank in buckets:
+            word = rank >> WORD_BITS
+            words[word] = words.get(word, 0) | 1 << (rank & WORD_MASK)
+            top |= 1 << word
+        while top:
             # The first bit set is the lowest rank; its leftmost position merges first.
             word = (top & -top).bit_length() - 1
             bits = words[word]
             rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            at = heappop(bucket)
+            lowest = rank
+            while bucket and lowest == rank:
+                at = heappop(bucket)
+                if wanted[at] != rank:
+                    continue
+                gone = end[at]
+                end[at] = after = end[gone]
+                tokens[at], tokens[gone] = rank, -1
+                wanted[at] = wanted[gone] = None
+                left = before[at]
+                fresh = [(left, after)] if left >= 0 else []
+                if before[after] >= 0:
+                    before[after] = at
+                    fresh.append((at, end[after]))
+                for start, stop in fresh:
+                    wanted[start] = new = ranks(text[start:stop])
+                    if new is None:
+                        continue
+                    if new in buckets:
+                        heappush(buckets[new], start)
+                    else:
+                        buckets[new] = [start]
+                        word = new >> WORD_BITS
+                        words[word] = words.get(word, 0) | 1 << (new & WORD_MASK)
+                        top |= 1 << word
+                    if new < lowest:
+                        lowest = new
             if not bucket:
                 del buckets[rank]
-                words[word] = bits = bits & bits - 1
-                if not bits:
-                    top &= top - 1
-            fresh = ()
-            if wanted[at] != rank:
-                continue
-            gone = end[at]
-            end[at] = after = end[gone]
-            wanted[gone], before[after] = None, at
-            wanted[at] = ranks.get(piece[at:end[after]]) if after < size else None
-            left = before[at]
-            if left >= 0:
-                wanted[left] = ranks.get(piece[left:after])
-                fresh = (left, at)
-            else:
-                fresh = (at,)
-        tokens, at = [], 0
-        while at < size:
-            tokens.append(ranks[piece[at:end[at]]])
-            at = end[at]
-        return tokens
+                word = rank >> WORD_BITS
+                words[word] ^= 1 << (rank & WORD_MASK)
+                if not words[word]:
+                    top ^= 1 << word
+        found = np.array(tokens, "<i4")
+        ends = np.concatenate([[0], np.cumsum(found >= 0)])[[0, *stops]] * 4
+        data = found[found >= 0].tobytes()
+        return [data[a:b] for a, b in pairwise(ends.tolist())]
 
 
 def _vocabulary(path: str, pattern: str):
@@ -133,20 +145,31 @@ def encode_texts(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFram
     def make():
         vocabulary, known = load()
 
-        def piece_tokens(piece: str) -> bytes:
-            found = known.get(piece)
-            return np.array(vocabulary.merge(piece.encode()), "<i4").tobytes() if found is None else found
+        def learn(units: list[str]) -> None:
+            """Remember the tokens of text units, and of the pieces in them."""
+            cut = [vocabulary.split.findall(u) for u in units]
+            waiting, size = [], 0
+            for piece in {p for pieces in cut for p in pieces if p not in known}:
+                data = piece.encode()
+                if data in vocabulary.ranks:
+                    known[piece] = vocabulary.ranks[data].to_bytes(4, "little")
+                    continue
+                waiting.append((piece, data))
+                size += len(data)
+                if size >= QUEUE_BYTES:
+                    known.update(zip([p for p, _ in waiting], vocabulary.merge([d for _, d in waiting])))
+                    waiting, size = [], 0
+            known.update(zip([p for p, _ in waiting], vocabulary.merge([d for _, d in waiting])))
+            for unit, pieces in zip(units, cut):
+                known[unit] = b"".join([known[p] for p in pieces])
 
         def apply(batch: pa.RecordBatch) -> dict:
-            parts, ends = [], [0]
-            for text in batch.column("text").to_pylist():
-                units = _UNITS.split(text or "")
-                for unit in [u for u in set(units) if u not in known]:
-                    known[unit] = b"".join([piece_tokens(p) for p in vocabulary.split.findall(unit)])
-                parts.append(b"".join([known[u] for u in units]))
-                ends.append(ends[-1] + len(parts[-1]) // 4)
-                if len(known) > KEPT_UNITS or len(text or "") > LONG_TEXT:
-                    known.clear()
+            texts = [_UNITS.split(text or "") for text in batch.column("text").to_pylist()]
+            learn([u for u in set().union(*texts) if u not in known])
+            parts = [b"".join([known[u] for u in units]) for units in texts]
+            if len(known) > KEPT_UNITS or sum(map(len, parts)) > LONG_TEXT:
+                known.clear()
+            ends = np.cumsum([0, *[len(p) // 4 for p in parts]])
             tokens = pa.array(np.frombuffer(b"".join(parts), "<i4"), pa.int32())
             return {"doc_id": batch.column("doc_id"), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)}
         return apply

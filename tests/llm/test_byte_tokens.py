@@ -2,6 +2,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -47,8 +48,20 @@ def test_tables_give_the_tokens_of_the_library_and_decode_to_the_text(spark, pat
 
 def test_equal_ranks_merge_from_the_left():
     ranks = {bytes([i]): i for i in range(256)} | {b"aa": 256, b"ab": 257, b"aab": 258}
-    assert byte_tokens.ByteVocabulary(ranks).merge(b"aaab") == [256, 257]
-    assert byte_tokens.ByteVocabulary(ranks).merge(b"aaaaa") == [256, 256, 97]
+    found = byte_tokens.ByteVocabulary(ranks).merge([b"aaab", b"aaaaa", b"b", b"ab"])
+    assert [np.frombuffer(x, "<i4").tolist() for x in found] == [[256, 257], [256, 256, 97], [98], [257]]
+
+
+def test_a_merge_that_makes_a_lower_rank_lets_it_go_first():
+    ranks = {bytes([i]): i for i in range(256)} | {b"abc": 256, b"cab": 257, b"ab": 258, b"bc": 259}
+    rng = random.Random(4)
+    pieces = ["".join(rng.choices("abc", k=rng.randint(1, 30))).encode() for _ in range(500)]
+    for piece, found in zip(pieces, byte_tokens.ByteVocabulary(ranks).merge(pieces)):
+        symbols = [bytes([x]) for x in piece]
+        while wanted := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks]:
+            at = min(wanted)[1]
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        assert np.frombuffer(found, "<i4").tolist() == [ranks[x] for x in symbols]
 
 
 def test_empty_table_and_null_tokens(spark, path):
