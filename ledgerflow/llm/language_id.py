@@ -55,6 +55,20 @@ def gram_presence(texts: pa.Array) -> np.ndarray:
     return seen
 
 
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bits, axis=1).astype(np.float32)
+
+
+def _shared_grams(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of grams that each row of ``a`` has in common with each row of ``b``, both packed."""
+    counts = np.empty((len(a), len(b)))
+    for j in range(0, len(b), ROWS):
+        right = _unpacked(b[j:j + ROWS]).T
+        for i in range(0, len(a), ROWS):
+            counts[i:i + ROWS, j:j + ROWS] = _unpacked(a[i:i + ROWS]) @ right
+    return counts
+
+
 @dataclass
 class LanguageModel:
     """Weights of every gram for each language."""
@@ -63,24 +77,32 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, seen: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-        """Learn from gram presence rows and their languages; the first rows of each language are landmarks."""
+    def fit(cls, bits: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+        """Learn from packed gram presence rows and their languages; the first rows of each language are landmarks.
+
+        Only a few rows are unpacked at a time, so memory hardly grows with the number of languages.
+        """
         names = sorted(set(labels))
         if not names:
             return cls([], np.zeros((WIDTH, 0), np.float32))
         label = np.array([names.index(x) for x in labels])
-        x = seen / np.sqrt(np.maximum(seen.sum(1, dtype=np.float64), 1))[:, None]
+        size = np.sqrt(np.maximum(np.bitwise_count(bits).sum(1, dtype=np.float64), 1))
         chosen = np.concatenate([np.flatnonzero(label == k)[:landmarks] for k in range(len(names))])
-        marks = x[chosen]
-        values, vectors = np.linalg.eigh(marks @ marks.T)
+        marks = bits[chosen]
+        kernel = _shared_grams(bits, marks) / size[:, None] / size[chosen]
+        values, vectors = np.linalg.eigh(kernel[chosen])
         good = values > 1e-6 * max(values[-1], 1e-12)
         root = vectors[:, good] / np.sqrt(values[good])
-        features = (x @ marks.T) @ root
+        features = kernel @ root
         target = np.where(label[:, None] == np.arange(len(names)), 1.0, -1.0)
         balance = 1 / np.bincount(label)[label][:, None]
         gram = features.T @ (features * balance) + ridge * np.eye(features.shape[1])
         solved = np.linalg.solve(gram, features.T @ (target * balance))
-        return cls(names, (marks.T @ (root @ solved)).astype(np.float32))
+        shares = (root @ solved) / size[chosen][:, None]
+        weights = np.zeros((8 * bits.shape[1], len(names)))
+        for i in range(0, len(marks), ROWS):
+            weights += _unpacked(marks[i:i + ROWS]).T @ shares[i:i + ROWS]
+        return cls(names, weights.astype(np.float32))
 
     def predict(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language of each row, and a score from 0 to 1."""
@@ -104,7 +126,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
     rows = sorted(map_texts(texts, make, "doc_id long, label string, grams binary").collect())
     bits = np.frombuffer(b"".join(bytes(r.grams) for r in rows), np.uint8).reshape(len(rows), WIDTH // 8)
-    return LanguageModel.fit(np.unpackbits(bits, axis=1), [r.label for r in rows])
+    return LanguageModel.fit(bits, [r.label for r in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
