@@ -1,8 +1,10 @@
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerflow.operators import ingest
-from tests.conftest import envelope, messages, record
+from tests.conftest import envelope, lifecycle_messages, messages, record
 
 
 def _decode(spark, rows):
@@ -85,3 +87,13 @@ def test_a_message_is_one_whole_json_object(spark):
     rows = messages(spark, [record("prepare", v, "2026-03-01 00:00:00", i) for i, v in enumerate(values)])
     assert {r.kafka_offset: r.transfer_id for r in ingest.message_ingest(rows).collect()} == {7: "b", 8: "c"}
     assert {r.kafka_offset for r in ingest.message_rejects(rows).collect()} == set(range(7))
+
+
+def test_records_of_one_file_are_decoded_in_many_tasks(spark):
+    rows = [r for i in range(30) for r in lifecycle_messages(spark, f"t{i}", ["prepare"], offset=i)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        decoded = ingest.decode(ingest.spread(messages(spark, rows).coalesce(1)))
+        assert decoded.select(F.spark_partition_id()).distinct().count() == 4 and decoded.count() == 30
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
