@@ -48,6 +48,7 @@ def apply_messages(spark: SparkSession, records: DataFrame, root: str, window_ev
     if tables.version is not None and tables.version >= batch:
         return
     work_dir(spark)
+    records = ingest.spread(records)
     decoded = ingest.decode(records).filter("_readable").select(*ingest.EVENT_COLUMNS, *_NOTE_COLUMNS)
     day = F.to_date("event_ts")
     # Copies of records that an earlier batch brought change nothing.
