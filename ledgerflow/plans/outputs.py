@@ -82,6 +82,7 @@ def settle_windows(spark: SparkSession, data_dir: str, root: str | None = None)
     window.
     """
     i = Inputs(spark, data_dir)
+    i.compute_once("closes", "steps", "legs")
     windows = settlement.window_states(i.table("window_events"), i.closes)
     records = settlement.completed_records(i.table("settlement_reports"), i.table("ledger_snapshots"))
     plan = settlement.plan_fund_movements(i.table("ledger_snapshots"))
