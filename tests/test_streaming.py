@@ -91,3 +91,12 @@ def test_incremental_daily_merge_equals_full_replay(spark, staged):
     assert sorted(merged.collect()) == sorted(full.collect())
     again = sj.incremental_transfer_merge(spark, df, root, days[:1])
     assert sorted(again.collect()) == sorted(full.collect())
+
+
+def test_daily_merge_looks_for_the_day_in_the_scan(spark, staged, monkeypatch, tmp_path):
+    messages(spark, staged[0]).write.parquet(f"{tmp_path}/in")
+    plans = []
+    monkeypatch.setattr(sj, "merge_records", lambda _spark, rows, *_: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    sj.incremental_transfer_merge(spark, spark.read.parquet(f"{tmp_path}/in"), f"{tmp_path}/store", ["2026-03-02"])
+    assert "GreaterThanOrEqual(received_at" in plans[0] and "LessThan(received_at" in plans[0]
