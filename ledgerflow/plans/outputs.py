@@ -58,7 +58,9 @@ def write_export(spark: SparkSession, data_dir: str, path: str, fmt: str = "csv"
 
     Rows are in order within the files and from one file to the next.
     """
-    transfers = Inputs(spark, data_dir).transfers
+    inputs = Inputs(spark, data_dir)
+    inputs.compute_once("transfers")
+    transfers = inputs.transfers
     rows = reports.export_report(transfers).orderBy(F.col("row_no").asc_nulls_last())
     for name, df in (("rows", rows), ("metrics", reports.report_metrics(transfers))):
         df.write.format(fmt).options(**({"header": True} if fmt == "csv" else {})).save(f"{path}/{name}")
