@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.paging import number_rows
+from ledgerflow.operators import reports
 from ledgerflow.plans import jobs, outputs
 from ledgerflow.sources import store
 from tests.conftest import lifecycle_messages, messages, record
@@ -54,3 +55,17 @@ def test_exported_files_hold_all_rows_in_order_and_the_metrics(spark, data_root,
     assert spark.read.option("header", True).csv(f"{path}/metrics").count() > 0
     assert sorted(map(repr, outputs.export_report(spark, folder).collect())) == sorted(
         map(repr, jobs.export_report(spark, folder).collect()))
+
+
+def test_reports_read_the_messages_once(spark, data_root, monkeypatch):
+    """What the jobs write or return comes from tables computed before, not from the messages again."""
+    data, read = f"{data_root}/sf0.001", []
+    publish, metrics = outputs.store.publish_together, reports.report_metrics
+    monkeypatch.setattr(outputs.store, "publish_together", lambda spark, root, tables: (
+        read.extend(f for df in tables.values() for f in df.inputFiles()), publish(spark, root, tables))[1])
+    monkeypatch.setattr(reports, "report_metrics", lambda t: (read.extend(t.inputFiles()), metrics(t))[1])
+    assert outputs.settle_window(spark, data).columns[0] == "window_id" and read
+    settled = len(read)
+    assert outputs.export_report(spark, data).filter("transfer_id = 'TOTAL'").count() == 1 and len(read) > settled
+    read += jobs.settlement_restatements(spark, data).inputFiles()
+    assert not [f for f in read if "switch_messages" in f]
