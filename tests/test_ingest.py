@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import jsvalues
 from ledgerflow.operators import ingest
 from tests.conftest import envelope, lifecycle_messages, messages, record
 
@@ -97,3 +98,8 @@ def test_records_of_one_file_are_decoded_in_many_tasks(spark):
         assert decoded.select(F.spark_partition_id()).distinct().count() == 4 and decoded.count() == 30
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_each_json_text_is_parsed_at_one_place(spark):
+    assert str(jsvalues.parse_whole(F.col("value"))).count("parse_json(") == 1
+    assert str(jsvalues.decode_payload(F.col("payload"))).count("parse_json(") == 1
