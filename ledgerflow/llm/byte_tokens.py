@@ -32,6 +32,8 @@ from ledgerflow.llm.texts import kept_in_worker, map_texts, sliced
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches of text whose tokens a worker remembers, and the bytes of tokens of one batch after which it forgets them.
 KEPT_UNITS, LONG_TEXT = 800_000, 20_000_000
+#: Tokens that are decoded at a time; each takes some 40 bytes as a Python number in a list.
+DECODED_TOKENS = 1 << 18
 #: Bytes of pieces that share a queue, beyond which no further piece joins.
 QUEUE_BYTES = 1 << 18
 #: Bits in a word of the lower bitmap.
@@ -132,7 +134,7 @@ def _vocabulary(path: str, pattern: str):
 
 
 def encode_texts(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFrame:
-    """``doc_id`` and the ``tokens`` (array of int) of every whole text.
+    """``doc_id``, the ``tokens`` (array of int) of every whole text, and ``ids``, the same as little-endian 32-bit numbers.
 
     ``path`` names a vocabulary file with a token in base64 and its number on
     each line, which must hold all 256 single bytes.  No special tokens are
@@ -171,11 +173,12 @@ def encode_texts(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFram
                 known.clear()
             ends = np.cumsum([0, *[len(p) // 4 for p in parts]])
             tokens = pa.array(np.frombuffer(b"".join(parts), "<i4"), pa.int32())
-            return {"doc_id": batch.column("doc_id"), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)}
+            return {"doc_id": batch.column("doc_id"), "ids": pa.array(parts, pa.binary()),
+                    "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)}
         return apply
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_texts(rows, make, "doc_id long, tokens array<int>")
+    return map_texts(rows, make, "doc_id long, tokens array<int>, ids binary")
 
 
 def decode_tokens(encoded: DataFrame, path: str) -> DataFrame:
@@ -189,7 +192,7 @@ def decode_tokens(encoded: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = load()[0].names
-        for batch in sliced(batches, "tokens"):
+        for batch in sliced(batches, "tokens", DECODED_TOKENS):
             data = [None if t is None else b"".join(map(names.__getitem__, t)) for t in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())],
                                              names=[*batch.schema.names, "data"])

@@ -8,10 +8,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,15 +83,7 @@ def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     The tokens are hashed as little-endian 32-bit numbers.
     """
     path = tokenizer("byte_bpe_50k.tiktoken")
-    texts = byte_tokens.decode_tokens(byte_tokens.encode_texts(table(spark, data_dir, "documents"), path), path)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [t.values.to_numpy().astype("<u4").tobytes() for t in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t) // 4 for t in tokens], pa.int64()),
-                 pa.array([sha256(t).hexdigest() for t in tokens]), batch.column("decoded_sha256")],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return texts.select("doc_id", "tokens", F.sha2("data", 256).alias("decoded_sha256")).mapInArrow(
-        hashed, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = byte_tokens.encode_texts(table(spark, data_dir, "documents"), path).select(
+        "doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+    return byte_tokens.decode_tokens(encoded, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -41,6 +42,7 @@ def test_tables_give_the_tokens_of_the_library_and_decode_to_the_text(spark, pat
     found = byte_tokens.decode_tokens(encoded, path).collect()
     assert sorted((r.tokens, bytes(r.data)) for r in found) == sorted(
         (library.encode_ordinary(r[1] or ""), (r[1] or "").encode()) for r in rows)
+    assert all(bytes(r.ids) == np.array(r.tokens, "<u4").tobytes() for r in found)
     by_id = {r.doc_id: r.tokens for r in found}
     assert by_id[-1] == [] and by_id[None] == library.encode_ordinary("a b")
     assert all(by_id[i] == library.encode_ordinary(t) for i, t in enumerate(given))
@@ -68,3 +70,11 @@ def test_empty_table_and_null_tokens(spark, path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_tokens.decode_tokens(byte_tokens.encode_texts(empty, path), path).count() == 0
     assert byte_tokens.decode_tokens(spark.createDataFrame([(None,)], "tokens array<int>"), path).first().data is None
+
+
+def test_many_tokens_are_decoded_a_part_at_a_time(spark, path, monkeypatch):
+    few = byte_tokens.DECODED_TOKENS // 2 + 1
+    rows = spark.createDataFrame([], "tokens array<int>")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, run, schema: run)
+    run = byte_tokens.decode_tokens(rows, path)
+    assert [b.num_rows for b in run(iter([pa.record_batch({"tokens": [[1] * few] * 4})]))] == [1] * 4
