@@ -28,6 +28,8 @@ SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 4, 12, 64
 #: Ids that are packed together; what does not fill a window goes on with the next ones.
 CHUNK = 1 << 20
 KEPT_WORDS, KEPT_CHARS = 800_000, 40
+#: New words that the tokenizer gets at a time.
+NEW_WORDS = 5000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -56,13 +58,15 @@ class WordEncoder:
         """Ids of each text and ``last_id`` after them."""
         split = [_lower(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*split) - self.known.keys())
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        # What the tokenizer returns takes far more memory than the ids.
+        for start in range(0, len(new), NEW_WORDS):
+            some = new[start:start + NEW_WORDS]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             word = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-            bounds = np.searchsorted(word, np.arange(len(new) + 1)).tolist()
+            bounds = np.searchsorted(word, np.arange(len(some) + 1)).tolist()
             data = ids.tobytes()
-            self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, bounds, bounds[1:]))
+            self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(some, bounds, bounds[1:]))
         last = np.array([last_id], "<u4").tobytes()
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, x)) + last, "<u4") for x in split]
         for w in new:
