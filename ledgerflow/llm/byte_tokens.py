@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding of whole texts, and decoding.
 
 A text is cut by the vocabulary's split pattern, and no merge crosses from one
-piece to the next.  Where a piece is not a token itself, its bytes form a linked
-list.  Positions whose neighbours can merge wait in one bucket per merge rank; a
+piece to the next.  Where a piece is not a token itself, its neighbours of lowest
+rank merge until none can.  Many short pieces do this side by side, and each looks
+through all its pairs every time.  The bytes of longer pieces form a linked list.  Positions whose neighbours can merge wait in one bucket per merge rank; a
 two-level bitmap tells the lowest rank with a bucket.  A merge changes at most
 two other pairs, so even a piece of many thousand bytes takes little more than
 linear time.  Entries that a merge has outdated stay in their bucket and are
@@ -34,6 +35,10 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEPT_UNITS, LONG_TEXT = 800_000, 20_000_000
 #: Tokens that are decoded at a time; each takes some 40 bytes as a Python number in a list.
 DECODED_TOKENS = 1 << 18
+#: Higher than any rank.
+NO_RANK = np.int32((1 << 31) - 1)
+#: Bytes up to which a piece is searched as a whole for its next merge, which takes less time than a queue.
+SHORT_PIECE = 64
 #: Bytes of pieces that share a queue, beyond which no further piece joins.
 QUEUE_BYTES = 1 << 18
 #: Bits in a word of the lower bitmap.
@@ -51,12 +56,53 @@ class ByteVocabulary:
         # White space is what Unicode calls so; the separators U+001C to U+001F are not.
         self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.names = {i: name for name, i in ranks.items()}
+        # Every two tokens that together are a token, as one number, and that token.
+        pairs = sorted((ranks[name[:i]] << 32 | ranks[name[i:]], token) for name, token in ranks.items()
+                       for i in range(1, len(name)) if name[:i] in ranks and name[i:] in ranks)
+        self.pairs = np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max])
+        self.pair_tokens = np.array([token for _, token in pairs] + [NO_RANK], np.int32)
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.byte_pairs = self._pair_ranks(self.bytes[:, None], self.bytes[None, :])
 
     @classmethod
     def parse(cls, data: bytes, pattern: str = PATTERN) -> ByteVocabulary:
         """From a file with a token in base64 and its number on each line."""
         return cls({base64.b64decode(token): int(number) for token, number in map(bytes.split, data.splitlines())}, pattern)
 
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank with which each two neighbours merge; ``NO_RANK`` where they cannot."""
+        wanted = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.pair_tokens[at], NO_RANK)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """What :meth:`merge` gives, for pieces of a few bytes: those with equally many symbols merge one pair each at once."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data, starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths
+        longest = int(lengths.max(initial=0))
+        found = [b""] * len(pieces)
+        rows = np.zeros(0, np.int64)
+        tokens, wanted = np.zeros((0, longest), np.int32), np.zeros((0, max(longest - 1, 0)), np.int32)
+        for size in range(longest, 0, -1):
+            new = np.flatnonzero(lengths == size)
+            given = data[starts[new, None] + np.arange(size)]
+            rows, tokens = np.concatenate([rows, new]), np.concatenate([tokens, self.bytes[given]])
+            wanted = np.concatenate([wanted, self.byte_pairs[given[:, :-1], given[:, 1:]]])
+            # The first of the lowest ranks merges.
+            at = wanted.argmin(axis=1) if size > 1 else np.zeros(len(rows), np.int64)
+            lowest = wanted[np.arange(len(rows)), at] if size > 1 else np.full(len(rows), NO_RANK)
+            done, rest = np.flatnonzero(lowest == NO_RANK), np.flatnonzero(lowest != NO_RANK)
+            ids = tokens[done].astype("<i4").tobytes()
+            for i, row in enumerate(rows[done].tolist()):
+                found[row] = ids[4 * size * i:4 * size * (i + 1)]
+            rows, tokens, wanted, at, each = rows[rest], tokens[rest], wanted[rest], at[rest], np.arange(len(rest))
+            tokens[each, at] = lowest[rest]
+            tokens = tokens[np.arange(size) != at[:, None] + 1].reshape(len(rest), size - 1)
+            wanted = wanted[np.arange(size - 1) != at[:, None]].reshape(len(rest), max(size - 2, 0))
+            for i, left in ((each[at > 0], at[at > 0] - 1), (each[at < size - 2], at[at < size - 2])):
+                wanted[i, left] = self._pair_ranks(tokens[i, left], tokens[i, left + 1])
+        return found
+
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Tokens of each piece of a split, as little-endian 32-bit numbers."""
         ranks, text = self.ranks.get, b"".join(pieces)
@@ -150,18 +196,23 @@ def encode_texts(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFram
         def learn(units: list[str]) -> None:
             """Remember the tokens of text units, and of the pieces in them."""
             cut = [vocabulary.split.findall(u) for u in units]
+            short: dict[str, bytes] = {}
             waiting, size = [], 0
             for piece in {p for pieces in cut for p in pieces if p not in known}:
                 data = piece.encode()
                 if data in vocabulary.ranks:
                     known[piece] = vocabulary.ranks[data].to_bytes(4, "little")
                     continue
+                if len(data) <= SHORT_PIECE:
+                    short[piece] = data
+                    continue
                 waiting.append((piece, data))
                 size += len(data)
                 if size >= QUEUE_BYTES:
                     known.update(zip([p for p, _ in waiting], vocabulary.merge([d for _, d in waiting])))
                     waiting, size = [], 0
             known.update(zip([p for p, _ in waiting], vocabulary.merge([d for _, d in waiting])))
+            known.update(zip(short, vocabulary.merge_short(list(short.values()))))
             for unit, pieces in zip(units, cut):
                 known[unit] = b"".join([known[p] for p in pieces])
 

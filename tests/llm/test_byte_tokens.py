@@ -78,3 +78,17 @@ def test_many_tokens_are_decoded_a_part_at_a_time(spark, path, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", lambda self, run, schema: run)
     run = byte_tokens.decode_tokens(rows, path)
     assert [b.num_rows for b in run(iter([pa.record_batch({"tokens": [[1] * few] * 4})]))] == [1] * 4
+
+
+def test_short_pieces_merge_side_by_side_as_one_by_one(vocabulary, library):
+    rng = random.Random(5)
+    pieces = ["".join(rng.choices("etaoinsé1.漢", k=rng.randint(0, 30))).encode() for _ in range(3000)]
+    found = vocabulary.merge_short(pieces)
+    assert found == vocabulary.merge(pieces)
+    words = ["thestioning", " aninther", "9", ""]
+    assert [np.frombuffer(x, "<i4").tolist() for x in vocabulary.merge_short([w.encode() for w in words])] == [
+        library.encode_ordinary(w) for w in words]
+    assert vocabulary.merge_short([]) == []
+    ranks = {bytes([i]): i for i in range(256)} | {b"aa": 256, b"abc": 257, b"ab": 258, b"bc": 259}
+    found = byte_tokens.ByteVocabulary(ranks).merge_short([b"aaabc", b"abc", b"bcab"])
+    assert [np.frombuffer(x, "<i4").tolist() for x in found] == [[256, 257], [257], [259, 258]]
