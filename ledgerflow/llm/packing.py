@@ -28,6 +28,8 @@ SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 4, 12, 64
 #: Ids that are packed together; what does not fill a window goes on with the next ones.
 CHUNK = 1 << 20
 KEPT_WORDS, KEPT_CHARS = 800_000, 40
+#: Bytes of texts that are cut into words at a time; a word takes ten times its length or so as a Python string.
+ENCODED_BYTES = 1 << 19
 #: New words that the tokenizer gets at a time.
 NEW_WORDS = 5000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -182,10 +184,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, last_id: int = 1, size:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
 
         for batch in sliced(batches, "text"):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.encode(batch.column("text").to_pylist(), last_id)):
-                waiting.append([doc_id, ids, 0])
-                held += len(ids)
+            for part in sliced([batch], "text", ENCODED_BYTES):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
+                                       encoder.encode(part.column("text").to_pylist(), last_id)):
+                    waiting.append([doc_id, ids, 0])
+                    held += len(ids)
             if held >= CHUNK:
                 yield pack(last=False)
         if waiting:
