@@ -5,7 +5,8 @@ import uuid
 
 import pytest
 
-from ledgerflow.operators import ingest, journals, lifecycle
+from ledgerflow import schemas
+from ledgerflow.operators import ingest, journals, lifecycle, positions
 from ledgerflow.plans import outputs
 from ledgerflow.session import work_dir
 from ledgerflow.streaming import jobs as sj
@@ -59,6 +60,28 @@ def test_stream_transfers_equal_batch_after_restart(spark, staged):
     assert sum(hourly.values()) == batch.count()
 
 
+def test_streamed_balances_follow_a_payer_that_a_late_prepare_corrects(spark):
+    first = (lifecycle_messages(spark, "b1", ["prepare", "position"], payer="wrong", start="2026-03-01 08:00:00")
+             + lifecycle_messages(spark, "b2", ["prepare", "position", "fulfil"], payer="other", offset=20))
+    late = lifecycle_messages(spark, "b1", ["prepare"], payer="right", start="2026-03-01 08:00:00", offset=900)[0]
+    # Between the first prepare and the position.
+    middle = first[0][5] + (first[1][5] - first[0][5]) / 2
+    second = [late[:5] + (middle, late[6] + dt.timedelta(days=1))]
+    third = lifecycle_messages(spark, "b3", ["prepare", "position"], payer="third", offset=40)
+    window_events = spark.createDataFrame([], schemas.WINDOW_EVENTS)
+    base = _folder(spark, "balances")
+    source, ck, root = f"{base}/in", f"{base}/ck", f"{base}/store"
+    # The second part is merged without balances, which must catch up afterwards.
+    for part, events in ((first, window_events), (second, None), (third, window_events)):
+        _feed(spark, part, source)
+        sj.stream_transfers(spark, sj.file_messages(spark, source), root, ck, window_events=events)
+    steps = lifecycle.transfer_steps(ingest.decode(messages(spark, first + second + third)).filter("_readable"))
+    batch = positions.position_balances(positions.position_effects(steps), window_events.select("event_ts"))
+    streamed = sorted(sj.read_balances(spark, root).collect())
+    assert streamed == sorted(batch.collect())
+    assert [r.dfsp_id for r in streamed] == ["OTHER", "RIGHT", "THIRD"]
+
+
 def test_stream_notifications_once_across_restart(spark, staged):
     first, second = staged
     base = _folder(spark, "notes")
